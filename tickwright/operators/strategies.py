@@ -24,7 +24,7 @@ KeyedFn = Callable[[object, dict], tuple[object, dict | None]]
 
 
 def _frame(rows: list[dict], schema: T.StructType) -> pd.DataFrame:
-    return pd.DataFrame(rows, columns=schema.names) if rows else pd.DataFrame({n: [] for n in schema.names})
+    return pd.DataFrame(rows, columns=schema.names)
 
 
 def _records(pdf: pd.DataFrame) -> Iterator[dict]:
@@ -40,7 +40,8 @@ def apply_strategy(ticks: DataFrame, fn: RecordFn, schema: T.StructType | str) -
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             kept = [r for r in (fn(rec) for rec in _records(pdf)) if r]
-            yield _frame([{k: r.get(k) for k in out_schema.names} for r in kept], out_schema)
+            if kept:
+                yield _frame([{k: r.get(k) for k in out_schema.names} for r in kept], out_schema)
 
     return ticks.mapInPandas(run, out_schema)
 
@@ -58,7 +59,7 @@ def apply_keyed_strategy(
     State starts as ``None`` for every key. Rows are hash-partitioned by key and
     sorted within partitions, then one pass per partition carries the state from
     tick to tick, so memory holds one Arrow batch and one state, never a whole key.
-    For streams see :func:`tickwright.streaming.strategies.keyed_strategy_stream`.
+    For streams see :func:`tickwright.streaming.state.keyed_strategy_stream`.
     """
     out_schema = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
 
@@ -72,7 +73,8 @@ def apply_keyed_strategy(
                 state, res = fn(state, rec)
                 if res:
                     kept.append({k: res.get(k) for k in out_schema.names})
-            yield _frame(kept, out_schema)
+            if kept:
+                yield _frame(kept, out_schema)
 
     return ticks.repartition(key).sortWithinPartitions(key, *order).mapInPandas(run, out_schema)
 

@@ -33,8 +33,8 @@ fields AS (
 ),
 decoded AS (
     SELECT *,
-        CASE WHEN regexp_full_match(ts_text, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?')
-             THEN TRY_CAST(ts_text AS TIMESTAMP) END AS ts
+        CASE WHEN regexp_full_match(ts_text, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?')
+             THEN TRY_CAST(rtrim(ts_text, 'Z') AS TIMESTAMP) END AS ts
     FROM fields
 ),
 flagged AS (

@@ -94,7 +94,8 @@ def keyed_strategy_update(fn: KeyedFn, out_names: list[str], key: str):
             if res:
                 out.append({k: res.get(k) for k in out_names})
         state.update((json.dumps(current),))
-        yield pd.DataFrame(out, columns=out_names) if out else pd.DataFrame({n: [] for n in out_names})
+        if out:
+            yield pd.DataFrame(out, columns=out_names)
 
     return update
 
