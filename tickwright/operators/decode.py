@@ -33,7 +33,10 @@ def parse_records(records: DataFrame, value: str = "value") -> DataFrame:
     record columns stay.
     """
     parsed = F.from_json(payload_text(value), TICK_PAYLOAD_CHECKED, _JSON_OPTIONS)
-    df = records.withColumn("_p", parsed)
+    # Exploding a one-element array parses each payload exactly once: filters on the
+    # decoded fields cannot be pushed below the generator, where the optimizer would
+    # otherwise inline the parse into every predicate.
+    df = records.select("*", F.explode(F.array(parsed)).alias("_p"))
     if "timestamp" in records.columns:
         df = df.withColumn("arrival", F.col("timestamp"))
     df = df.withColumns(
@@ -63,8 +66,17 @@ def parse_records(records: DataFrame, value: str = "value") -> DataFrame:
 
 
 def unique_records(records: DataFrame, key: Iterable[str] = RECORD_KEY) -> DataFrame:
-    """Keep each record once: rows equal in ``key`` are copies of one record."""
-    return records.dropDuplicates(list(key))
+    """Keep each record once.
+
+    Rows equal in ``key`` are copies of one record and equal in every column, and
+    every column here is derived from the record alone. Removing repeated rows is
+    therefore exact, and grouping on whole rows keeps the aggregation hash-based,
+    with map-side combining, where keeping the first of each key would need a sort.
+    """
+    missing = [k for k in key if k not in records.columns]
+    if missing:
+        raise ValueError(f"records lack key columns {missing}")
+    return records.distinct()
 
 
 def decode_ticks(records: DataFrame) -> DataFrame:
@@ -74,15 +86,24 @@ def decode_ticks(records: DataFrame) -> DataFrame:
     return unique_records(df.select(*cols)).withColumnRenamed("ts_text", "timestamp")
 
 
-def valid_ticks(records: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
+TICK_COLUMNS = ("partition", "offset", "arrival", "symbol", "ts", "price", "volume")
+
+
+def valid_ticks(
+    records: DataFrame, extra: Iterable[str] = (), *, columns: Iterable[str] = TICK_COLUMNS, unique: bool = True
+) -> DataFrame:
     """The valid ticks, each record once: partition, offset, arrival, symbol, ts, price, volume.
 
     Decoding and the validity filter run before the copies are removed, so the
     shuffle that removes them carries only the typed columns, not the raw payloads.
-    ``extra`` names more columns of :func:`parse_records` to keep, such as ``value``.
+    ``columns`` narrows that shuffle to what a job needs and ``extra`` adds columns
+    of :func:`parse_records`, such as ``value``. ``unique=False`` keeps copies of a
+    record, which is exact and saves the shuffle for results that copies cannot
+    change, such as first, last, smallest and largest prices.
     """
-    cols = ["partition", "offset", "arrival", "symbol", "ts", "price", "volume", *extra]
-    return unique_records(parse_records(records).filter(F.col("valid")).select(*cols))
+    cols = list(dict.fromkeys([*columns, *extra]))
+    ticks = parse_records(records).filter(F.col("valid")).select(*cols)
+    return unique_records(ticks) if unique else ticks
 
 
 def with_quote_fields(ticks: DataFrame, value: str = "value") -> DataFrame:

@@ -22,7 +22,9 @@ def latest_ticks(ticks: DataFrame, order: Sequence[str] = TICK_ORDER) -> DataFra
 
 def quote_board(ticks: DataFrame, half_spread_bps: int = 10, order: Sequence[str] = TICK_ORDER) -> DataFrame:
     """Each symbol's latest price with bid and ask ``half_spread_bps`` either side."""
-    return with_quotes(latest_ticks(ticks, order).select("symbol", "ts", "price"), half_spread_bps)
+    o = F.struct(*[F.col(c) for c in order])
+    last = ticks.groupBy("symbol").agg(F.max_by(F.struct("ts", "price"), o).alias("_last"))
+    return with_quotes(last.select("symbol", "_last.ts", "_last.price"), half_spread_bps)
 
 
 def unknown_symbols(ticks: DataFrame, book: DataFrame) -> DataFrame:

@@ -24,9 +24,13 @@ def records(spark: SparkSession, root: str) -> DataFrame:
     return audit.keyed_records(tables.tick_feed(spark, root))
 
 
-def ticks(spark: SparkSession, root: str, extra=()) -> DataFrame:
-    """Valid ticks of the topic, each record once."""
-    return decode.valid_ticks(tables.tick_feed(spark, root), extra)
+def ticks(spark: SparkSession, root: str, extra=(), *, columns=decode.TICK_COLUMNS, unique: bool = True) -> DataFrame:
+    """Valid ticks of the topic, each record once unless ``unique`` is False."""
+    return decode.valid_ticks(tables.tick_feed(spark, root), extra, columns=columns, unique=unique)
+
+
+# Columns of jobs that need only event order and price.
+PRICE_COLUMNS = ("partition", "offset", "symbol", "ts", "price")
 
 
 def decode_ticks(spark: SparkSession, root: str) -> DataFrame:
@@ -147,12 +151,12 @@ def approx_unique_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_tick_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Ticks per symbol and UTC date, first and last time, and distinct payloads."""
-    return audit.daily_coverage(ticks(spark, root, extra=("value",)))
+    return audit.daily_coverage(ticks(spark, root, extra=("value",), columns=("partition", "offset", "symbol", "ts")))
 
 
 def event_topic_audit(spark: SparkSession, root: str) -> DataFrame:
     """Audit of the momentum-event messages, keyed by (symbol, start) since events carry no timestamp."""
-    events = detect_momentum(ticks(spark, root), "30 seconds", 0.02)
+    events = detect_momentum(ticks(spark, root, columns=PRICE_COLUMNS, unique=False), "30 seconds", 0.02)
     msgs = encode_all(events)
     fields = "symbol string, start timestamp"
     parsed = msgs.select(F.from_json("value", fields, {"timeZone": "UTC"}).alias("m")).select("m.*")

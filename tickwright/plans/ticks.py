@@ -13,48 +13,57 @@ from tickwright.functions.money import with_quotes
 from tickwright.operators import lateness, prices, sequences, windows
 from tickwright.operators.strategies import apply_strategy, run_strategies, strategy_counts
 from tickwright.operators.topk import first_per_group
-from tickwright.plans.feed import ticks
+from tickwright.plans.feed import PRICE_COLUMNS, ticks
 from tickwright.sources import tables
 
 
+def _prices(spark: SparkSession, root: str) -> DataFrame:
+    """Ticks for jobs that use only first, last, smallest or largest prices.
+
+    Copies of a record carry the same tick and cannot change those, so they are
+    left in and the shuffle that would remove them is saved.
+    """
+    return ticks(spark, root, columns=PRICE_COLUMNS, unique=False)
+
+
 def window_open_close(spark: SparkSession, root: str) -> DataFrame:
     """First and last price and tick count per symbol and 30-second window."""
-    return windows.window_prices(ticks(spark, root), "30 seconds")
+    return windows.window_prices(ticks(spark, root, columns=PRICE_COLUMNS), "30 seconds")
 
 
 def window_price_lists(spark: SparkSession, root: str) -> DataFrame:
     """All prices per symbol and 30-second window, in tick order."""
-    return windows.window_price_lists(ticks(spark, root), "30 seconds")
+    return windows.window_price_lists(ticks(spark, root, columns=PRICE_COLUMNS), "30 seconds")
 
 
 def window_price_changes(spark: SparkSession, root: str) -> DataFrame:
     """Relative open-to-close change of every symbol and 30-second window."""
-    return windows.window_price_changes(ticks(spark, root), "30 seconds")
+    return windows.window_price_changes(_prices(spark, root), "30 seconds")
 
 
 def momentum_events(spark: SparkSession, root: str) -> DataFrame:
     """30-second windows whose move is strictly above 2% either way."""
-    return windows.detect_momentum(ticks(spark, root), "30 seconds", 0.02)
+    return windows.detect_momentum(_prices(spark, root), "30 seconds", 0.02)
 
 
 def hourly_momentum(spark: SparkSession, root: str) -> DataFrame:
     """Symbols that moved more than 2% within an hour: momentum over 1-hour windows."""
-    return windows.detect_momentum(ticks(spark, root), "1 hour", 0.02)
+    return windows.detect_momentum(_prices(spark, root), "1 hour", 0.02)
 
 
 def momentum_threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
     """Event and symbol counts for window lengths 30 s, 1 min, 5 min, 1 h and thresholds 0.5% to 5%."""
-    return windows.momentum_sweep(ticks(spark, root))
+    return windows.momentum_sweep(_prices(spark, root))
 
 
 def daily_momentum_counts(spark: SparkSession, root: str) -> DataFrame:
     """Daily 30-second momentum events per symbol, with rises and falls."""
-    return windows.daily_event_counts(windows.detect_momentum(ticks(spark, root), "30 seconds", 0.02))
+    return windows.daily_event_counts(windows.detect_momentum(_prices(spark, root), "30 seconds", 0.02))
 
 
 def top_daily_movers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` symbols with the largest open-to-close move each UTC date."""
-    day = windows.day_open_close(ticks(spark, root)).filter(F.col("open_price") != 0)
+    day = windows.day_open_close(_prices(spark, root)).filter(F.col("open_price") != 0)
     day = day.withColumn("price_change_pct", windows.price_change(F.col("open_price"), F.col("close_price")))
     order = [F.abs(F.col("price_change_pct")).desc(), F.col("symbol").asc()]
     top = first_per_group(day, ["day"], order, k, rank="rank")
@@ -65,44 +74,44 @@ def top_daily_movers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 def minute_bars(spark: SparkSession, root: str) -> DataFrame:
     """One-minute bars per symbol."""
-    return windows.price_bars(ticks(spark, root), "1 minute")
+    return windows.price_bars(ticks(spark, root, columns=(*PRICE_COLUMNS, "volume")), "1 minute")
 
 
 def window_average(spark: SparkSession, root: str) -> DataFrame:
     """Mean price, last price and last time per symbol and 10-second window."""
-    return windows.window_average(ticks(spark, root), "10 seconds")
+    return windows.window_average(ticks(spark, root, columns=PRICE_COLUMNS), "10 seconds")
 
 
 def rolling_average(spark: SparkSession, root: str, size: int = 10) -> DataFrame:
     """Moving average of each symbol's last ``size`` prices, one row per tick, rounded to cents."""
-    r = sequences.rolling_average(ticks(spark, root), size)
+    r = sequences.rolling_average(ticks(spark, root, columns=PRICE_COLUMNS), size)
     return r.select("partition", "offset", "symbol", "ts", "price", "sma")
 
 
 def latest_prices(spark: SparkSession, root: str) -> DataFrame:
     """Each symbol's last tick with volume and tick count."""
-    return prices.latest_ticks(ticks(spark, root))
+    return prices.latest_ticks(ticks(spark, root, columns=(*PRICE_COLUMNS, "volume")))
 
 
 def bid_ask_quotes(spark: SparkSession, root: str) -> DataFrame:
     """Bid and ask 10 basis points either side of every tick's price."""
-    t = ticks(spark, root).select("partition", "offset", "symbol", "ts", "price")
-    return with_quotes(t, 10)
+    return with_quotes(ticks(spark, root, columns=PRICE_COLUMNS), 10)
 
 
 def quote_board(spark: SparkSession, root: str) -> DataFrame:
     """Each symbol's latest price with bid and ask 10 basis points either side."""
-    return prices.quote_board(ticks(spark, root), 10)
+    return prices.quote_board(_prices(spark, root), 10)
 
 
 def unknown_symbols(spark: SparkSession, root: str) -> DataFrame:
     """Tick symbols with no price-book row of exactly the same text."""
-    return prices.unknown_symbols(ticks(spark, root), tables.price_book(spark, root))
+    t = ticks(spark, root, columns=("partition", "offset", "symbol", "ts"))
+    return prices.unknown_symbols(t, tables.price_book(spark, root))
 
 
 def refresh_price_book(spark: SparkSession, root: str) -> DataFrame:
     """The price book rolled forward to each symbol's last positive tick price."""
-    return prices.refresh_price_book(tables.price_book(spark, root), ticks(spark, root))
+    return prices.refresh_price_book(tables.price_book(spark, root), _prices(spark, root))
 
 
 def compound_prices(spark: SparkSession, root: str) -> DataFrame:
@@ -117,7 +126,7 @@ def compound_prices_stepwise(spark: SparkSession, root: str) -> DataFrame:
 
 def keyed_counter_strategy(spark: SparkSession, root: str) -> DataFrame:
     """Each tick numbered by its position in its symbol's sequence."""
-    n = sequences.running_count(ticks(spark, root))
+    n = sequences.running_count(ticks(spark, root, columns=("partition", "offset", "symbol", "ts")))
     return n.select("partition", "offset", "symbol", "ts", "n")
 
 
@@ -140,7 +149,7 @@ LARGE_TRADE_SCHEMA = "partition int, offset long, symbol string, ts timestamp, n
 
 def record_strategy(spark: SparkSession, root: str) -> DataFrame:
     """A per-record Python strategy on the ticks: here, large trades and their notional value."""
-    t = ticks(spark, root).select("partition", "offset", "symbol", "ts", "price", "volume")
+    t = ticks(spark, root, columns=(*PRICE_COLUMNS, "volume"))
     return apply_strategy(t, large_trade, LARGE_TRADE_SCHEMA)
 
 
@@ -155,22 +164,22 @@ def fanout_strategies():
 
 def strategy_fanout(spark: SparkSession, root: str) -> DataFrame:
     """Input and output rows of each of several strategies run independently on the same ticks."""
-    t = ticks(spark, root)
+    t = ticks(spark, root, columns=PRICE_COLUMNS)
     return strategy_counts(t, run_strategies(t, fanout_strategies()))
 
 
 def late_ticks(spark: SparkSession, root: str) -> DataFrame:
     """Ticks that arrive behind a 10-second watermark, with their lag."""
-    late = lateness.late_ticks(ticks(spark, root), "10 seconds")
+    late = lateness.late_ticks(ticks(spark, root, columns=("partition", "offset", "arrival", "symbol", "ts")), "10 seconds")
     return late.select("partition", "offset", "symbol", "ts", "arrival", "lag_seconds")
 
 
 def lateness_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Ticks, late ticks and worst lag per UTC hour of arrival."""
-    return lateness.lateness_by_hour(ticks(spark, root), "10 seconds")
+    return lateness.lateness_by_hour(ticks(spark, root, columns=("partition", "offset", "arrival", "ts")), "10 seconds")
 
 
 def watermark_drops(spark: SparkSession, root: str) -> DataFrame:
     """Per symbol: ticks a 10-second-watermark window query drops as late."""
-    return lateness.watermark_drops(ticks(spark, root), "10 seconds")
+    return lateness.watermark_drops(ticks(spark, root, columns=("partition", "offset", "arrival", "symbol", "ts")), "10 seconds")
 

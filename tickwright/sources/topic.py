@@ -48,9 +48,22 @@ def _split(path: str) -> tuple[str, str | None]:
     return path, None
 
 
+def spread_input(df: DataFrame) -> DataFrame:
+    """Spread a table read in fewer splits than the cluster has cores over all of them.
+
+    A feed stored in a few large row groups is scanned by a few tasks, and JSON
+    decoding would then run on those alone. A large feed has many splits already,
+    and is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Read an archived topic (Parquet with the record columns) as a table."""
-    return spark.read.schema(RECORD_SCHEMA).parquet(path)
+    return spread_input(spark.read.schema(RECORD_SCHEMA).parquet(path))
 
 
 def read_records_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
