@@ -205,3 +205,28 @@ def test_bounded_intake(spark, tmp_path):
         lst.sort()
         offsets = [o for _, o in lst]
         assert offsets == sorted(offsets)
+
+
+def test_strategies_run_as_separate_named_queries(spark, tmp_path):
+    from tickwright.streaming.fanout import input_rows, start_strategies, wait_all
+    from tickwright.streaming.progress import record_progress
+
+    feed = str(tmp_path / "feed")
+    write_files(feed, tick_files([F1[:3], F1[3:]]))
+    recorder = record_progress(spark)
+    ticks = windows.watermarked_ticks(read_records_stream(spark, feed, max_files_per_trigger=1))
+    qs = start_strategies(
+        ticks,
+        {"momentum": lambda t: windows.detect_momentum(t, "30 seconds", 0.02), "avg": lambda t: windows.window_average(t, "10 seconds")},
+        str(tmp_path / "fanout"),
+        available_now=True,
+    )
+    wait_all(qs)
+    spark.streams.removeListener(recorder)
+    assert {name: input_rows(q) for name, q in qs.items()} == {"momentum": 8, "avg": 8}
+    assert {q.name for q in qs.values()} == {"momentum", "avg"}
+    from tickwright.operators.progress import progress_table
+
+    log = recorder.as_log(spark, run_id=1)
+    per = {r.processor: r.rows for r in progress_table(log).groupBy("processor").agg({"messages": "sum"}).withColumnRenamed("sum(messages)", "rows").collect()}
+    assert per == {"momentum": 8, "avg": 8}

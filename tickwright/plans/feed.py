@@ -16,7 +16,7 @@ from tickwright.operators.topk import take_first
 from tickwright.operators.windows import detect_momentum
 from tickwright.schemas import ARRIVAL_ORDER, RECORD_KEY
 from tickwright.sources import tables
-from tickwright.sources.sinks import write_table
+from tickwright.sources.sinks import append_new
 
 
 def records(spark: SparkSession, root: str) -> DataFrame:
@@ -64,12 +64,12 @@ def ingest_tick_history(spark: SparkSession, root: str) -> DataFrame:
 def write_tick_history(recs: DataFrame, tick_path: str, quarantine_path: str) -> None:
     """Load the topic into a tick table partitioned by event date, and its bad records into a quarantine.
 
-    Both writes replace only the date (or reason) partitions they produce, so a
-    rerun on the same input leaves the tables unchanged and adds no duplicates.
+    Both loads append only records whose (partition, offset) the table lacks, so a
+    rerun on the same input, or a restart after a stop, adds no duplicates.
     """
     history = tick_history(recs).withColumn("day", utc_day(F.col("ts")))
-    write_table(history, tick_path, partition_by=("day",))
-    write_table(decode.quarantine(recs), quarantine_path, partition_by=("reason",))
+    append_new(history, tick_path, RECORD_KEY, partition_by=("day",))
+    append_new(decode.quarantine(recs), quarantine_path, RECORD_KEY, partition_by=("reason",))
 
 
 def encode_tick_messages(spark: SparkSession, root: str) -> DataFrame:

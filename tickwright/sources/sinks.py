@@ -49,14 +49,34 @@ def write_messages(
     return None
 
 
-def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), mode: str = "overwrite") -> None:
-    """Write ``df`` as Parquet.
+def path_exists(spark, path: str) -> bool:
+    """True when ``path`` exists, on any file system Spark's Hadoop configuration reaches."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
-    With ``partition_by`` and overwrite mode only the partitions present in ``df``
-    are replaced, so rerunning a load for the same input leaves the table as it was.
-    Spark's commit protocol publishes the files only when the job succeeds.
+
+def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), mode: str = "errorifexists") -> None:
+    """Write ``df`` as Parquet; by default refuse to touch an existing table.
+
+    Spark's commit protocol publishes the files only when the job succeeds, so a
+    failed write leaves no partial table behind.
     """
     w = df.write.mode(mode)
     if partition_by:
-        w = w.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+        w = w.partitionBy(*partition_by)
     w.parquet(path)
+
+
+def append_new(df: DataFrame, path: str, key: tuple[str, ...], partition_by: tuple[str, ...] = ()) -> None:
+    """Append the rows of ``df`` whose ``key`` is not in the table at ``path`` yet.
+
+    Rerunning a load on the same input, or resuming one that stopped, therefore adds
+    no row twice and never rewrites or removes what is there. The anti join reads
+    only the key columns of the existing table.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, path):
+        existing = spark.read.parquet(path).select(*key)
+        df = df.join(existing, list(key), "left_anti")
+    write_table(df, path, partition_by, mode="append")

@@ -28,6 +28,23 @@ def watermarked_ticks(records: DataFrame, delay: str = "10 seconds") -> DataFram
     return ticks.withWatermark("ts", delay)
 
 
+def with_lateness(ticks: DataFrame, delay: str = "10 seconds") -> DataFrame:
+    """Set the event-time watermark of a tick stream: ticks more than ``delay`` behind the newest are late."""
+    return ticks.withWatermark("ts", delay)
+
+
+def first_sightings_within(records: DataFrame, keys: list[str], delay: str = "10 minutes") -> DataFrame:
+    """Pass on one record per key with the state store, forgetting keys ``delay`` after their arrival.
+
+    This bounds state by time; which record of a micro-batch is kept is not
+    defined, and a key seen again after ``delay`` passes again. For the first
+    record in arrival order with unbounded memory of keys, see
+    :class:`tickwright.streaming.batches.FirstSightingWriter`.
+    """
+    parsed = parse_records(records).withWatermark("arrival", delay)
+    return parsed.dropDuplicatesWithinWatermark(keys)
+
+
 def momentum_stream(
     records: DataFrame, window: str = "30 seconds", threshold: float = 0.02, delay: str = "10 seconds"
 ) -> DataFrame:
