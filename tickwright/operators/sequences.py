@@ -161,8 +161,12 @@ def running_product(
 
 
 def clean_returns(returns: DataFrame) -> DataFrame:
-    """Stored returns with full copies removed and null returns skipped."""
-    return returns.filter(F.col("ret").isNotNull()).dropDuplicates(["seq"])
+    """Stored returns with full copies removed and null returns skipped.
+
+    Rows equal in ``seq`` are full copies, so removing repeated rows removes them
+    with a hash aggregation.
+    """
+    return returns.select("symbol", "ts", "seq", "ret").filter(F.col("ret").isNotNull()).distinct()
 
 
 def compound_prices(
