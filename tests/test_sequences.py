@@ -71,18 +71,23 @@ tick_lists = st.lists(
 
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=tick_lists, size=st.integers(min_value=1, max_value=7), bucket=st.sampled_from(["1 second", "3 seconds", "1 minute"]))
-def test_rolling_average_matches_brute_force(spark, rows, size, bucket):
+@given(
+    rows=tick_lists,
+    size=st.integers(min_value=1, max_value=7),
+    bucket=st.sampled_from(["1 second", "3 seconds", "1 minute"]),
+    bucket_rows=st.sampled_from([None, 1, 3, 1000]),
+)
+def test_rolling_average_matches_brute_force(spark, rows, size, bucket, bucket_rows):
     t = valid_ticks(tick_records(spark, rows))
-    got = {r.offset: r.sma for r in rolling_average(t, size, bucket=bucket).collect()}
+    got = {r.offset: r.sma for r in rolling_average(t, size, bucket=bucket, bucket_rows=bucket_rows).collect()}
     assert got == _brute_sma(rows, size)
 
 
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=tick_lists, bucket=st.sampled_from(["1 second", "5 seconds"]))
-def test_running_count_matches_brute_force(spark, rows, bucket):
+@given(rows=tick_lists, bucket=st.sampled_from(["1 second", "5 seconds", "1 minute"]), bucket_rows=st.sampled_from([None, 2]))
+def test_running_count_matches_brute_force(spark, rows, bucket, bucket_rows):
     t = valid_ticks(tick_records(spark, rows))
-    got = {r.offset: r.n for r in running_count(t, bucket=bucket).collect()}
+    got = {r.offset: r.n for r in running_count(t, bucket=bucket, bucket_rows=bucket_rows).collect()}
     want = {}
     for sym in {r[0] for r in rows}:
         ticks = sorted((ts, off) for off, (s, _, ts) in enumerate(rows) if s == sym)
@@ -136,4 +141,5 @@ def test_compounding_matches_brute_force(spark, rets):
         stepped = (stepped * (1 + Decimal(repr(x)))).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
         want_steps.append(float(stepped))
     assert _seq(compound_prices(r, b, bucket="3 seconds")) == pytest.approx(want, rel=1e-12)
+    assert _seq(compound_prices(r, b, bucket="1 minute", bucket_rows=4)) == pytest.approx(want, rel=1e-12)
     assert _seq(compound_prices_stepwise(r, b)) == want_steps

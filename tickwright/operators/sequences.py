@@ -10,8 +10,12 @@ exactly:
 * running counts and products add the totals of earlier buckets, from a table
   with one row per bucket.
 
-Results are exact for any bucket length; the length only sets how much work one
-task gets. The carried tables grow with the number of buckets, not with ticks.
+Buckets adapt to the data: a per-(symbol, bucket) count, a small partial
+aggregation, splits any bucket holding more than ``bucket_rows`` ticks into a
+power-of-two number of equal time slices, so a burst that fills one hour is
+still spread over many tasks. Results are exact for any bucketing; it only sets
+how much work one task gets. The carried tables grow with the number of buckets,
+not with ticks.
 """
 
 from __future__ import annotations
@@ -29,10 +33,32 @@ from tickwright.functions.timeutil import duration_micros, floor_div
 from tickwright.schemas import RETURN_ORDER, TICK_ORDER
 
 DEFAULT_BUCKET = "1 hour"
+DEFAULT_BUCKET_ROWS = 2_000_000
+_MAX_SPLIT_BITS = 20
 
 
-def _with_bucket(df: DataFrame, time_col: str, bucket: str) -> DataFrame:
-    return df.withColumn("_b", floor_div(F.unix_micros(F.col(time_col)), duration_micros(bucket)))
+def _with_bucket(
+    df: DataFrame, time_col: str, bucket: str, key: str = "symbol", bucket_rows: int | None = DEFAULT_BUCKET_ROWS
+) -> DataFrame:
+    """Add ``_b``, a bucket id that rises with time within each key.
+
+    The id is the time bucket of length ``bucket``, shifted left, plus the slice
+    within it when the (key, bucket) holds more than ``bucket_rows`` rows.
+    """
+    width = duration_micros(bucket)
+    m = F.unix_micros(F.col(time_col))
+    coarse = floor_div(m, width)
+    t = df.withColumn("_cb", coarse)
+    if not bucket_rows:
+        return t.withColumnRenamed("_cb", "_b")
+    counts = t.groupBy(key, "_cb").agg(F.count(F.lit(1)).alias("_cnt"))
+    bits = F.least(F.ceil(F.log2(F.greatest(F.col("_cnt") / F.lit(bucket_rows), F.lit(1.0)))), F.lit(_MAX_SPLIT_BITS))
+    counts = counts.select(key, "_cb", bits.cast("int").alias("_bits"))
+    t = t.join(counts, [key, "_cb"], "left")
+    slice_width = F.greatest(F.lit(width) / F.pow(F.lit(2.0), F.col("_bits")), F.lit(1.0))
+    within = F.least(F.floor((m - F.col("_cb") * F.lit(width)) / slice_width), F.pow(F.lit(2), F.col("_bits")) - 1)
+    b = F.shiftleft(F.col("_cb"), _MAX_SPLIT_BITS) + within.cast("long")
+    return t.withColumn("_b", b.cast("long")).drop("_cb", "_bits")
 
 
 def rolling_sum(
@@ -44,6 +70,7 @@ def rolling_sum(
     order: Sequence[str] = TICK_ORDER,
     time_col: str = "ts",
     bucket: str = DEFAULT_BUCKET,
+    bucket_rows: int | None = DEFAULT_BUCKET_ROWS,
 ) -> DataFrame:
     """Sum and count of ``value`` over each row's last ``size`` rows of its key, itself included.
 
@@ -52,7 +79,7 @@ def rolling_sum(
     """
     if size < 1:
         raise ValueError("size must be at least 1")
-    t = _with_bucket(df, time_col, bucket)
+    t = _with_bucket(df, time_col, bucket, key, bucket_rows)
     part = Window.partitionBy(key, "_b")
     w = part.orderBy(*order)
     t = t.withColumns(
@@ -93,6 +120,7 @@ def rolling_average(
     key: str = "symbol",
     order: Sequence[str] = TICK_ORDER,
     bucket: str = DEFAULT_BUCKET,
+    bucket_rows: int | None = DEFAULT_BUCKET_ROWS,
     scale: int = 2,
 ) -> DataFrame:
     """Moving average of each key's last ``size`` prices, one row per tick, as ``sma``.
@@ -101,7 +129,7 @@ def rolling_average(
     While fewer than ``size`` ticks exist it averages those there are.
     """
     df = ticks.withColumn("_c", to_cents(F.col("price"), scale))
-    r = rolling_sum(df, "_c", size, key=key, order=order, bucket=bucket)
+    r = rolling_sum(df, "_c", size, key=key, order=order, bucket=bucket, bucket_rows=bucket_rows)
     return r.withColumn("sma", from_cents(div_half_up(F.col("_sum"), F.col("_count")), scale)).drop(
         "_c", "_sum", "_count"
     )
@@ -125,10 +153,11 @@ def running_count(
     order: Sequence[str] = TICK_ORDER,
     time_col: str = "ts",
     bucket: str = DEFAULT_BUCKET,
+    bucket_rows: int | None = DEFAULT_BUCKET_ROWS,
     name: str = "n",
 ) -> DataFrame:
     """1-based position of each row among its key's rows in ``order``."""
-    t = _with_bucket(df, time_col, bucket)
+    t = _with_bucket(df, time_col, bucket, key, bucket_rows)
     t = t.withColumn("_rn", F.row_number().over(Window.partitionBy(key, "_b").orderBy(*order)))
     before = _bucket_totals(t, key, F.count(F.lit(1)), "_before_n", 0)
     return (
@@ -146,10 +175,11 @@ def running_product(
     order: Sequence[str] = RETURN_ORDER,
     time_col: str = "ts",
     bucket: str = DEFAULT_BUCKET,
+    bucket_rows: int | None = DEFAULT_BUCKET_ROWS,
     name: str = "_prod",
 ) -> DataFrame:
     """Product of ``factor`` over each key's rows up to and including this one, in ``order``."""
-    t = _with_bucket(df, time_col, bucket)
+    t = _with_bucket(df, time_col, bucket, key, bucket_rows)
     w = Window.partitionBy(key, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     t = t.withColumn("_local", F.product(F.col(factor)).over(w))
     before = _bucket_totals(t, key, F.product(F.col(factor)), "_before_p", 1.0)
@@ -170,7 +200,12 @@ def clean_returns(returns: DataFrame) -> DataFrame:
 
 
 def compound_prices(
-    returns: DataFrame, start_prices: DataFrame, *, bucket: str = DEFAULT_BUCKET, order: Sequence[str] = RETURN_ORDER
+    returns: DataFrame,
+    start_prices: DataFrame,
+    *,
+    bucket: str = DEFAULT_BUCKET,
+    bucket_rows: int | None = DEFAULT_BUCKET_ROWS,
+    order: Sequence[str] = RETURN_ORDER,
 ) -> DataFrame:
     """Price path per symbol: start price times the product of ``1 + ret`` up to each row, unrounded.
 
@@ -179,7 +214,7 @@ def compound_prices(
     """
     r = clean_returns(returns).join(start_prices.select("symbol", "start_price"), "symbol")
     r = r.withColumn("_g", F.lit(1.0) + F.col("ret"))
-    p = running_product(r, "_g", order=order, bucket=bucket)
+    p = running_product(r, "_g", order=order, bucket=bucket, bucket_rows=bucket_rows)
     return p.select("symbol", "ts", "seq", "ret", (F.col("start_price") * F.col("_prod")).alias("price"))
 
 
