@@ -34,3 +34,14 @@ def test_late_ticks_match_a_sequential_scan(spark):
         assert all(abs(got[k] - want[k]) < 1e-5 for k in want)
     hours = lateness_by_hour(valid_ticks(recs)).collect()
     assert sum(h.ticks for h in hours) == 400 and sum(h.late for h in hours) == len(_brute(rows))
+
+
+def test_late_ticks_exact_when_arrival_buckets_are_split(spark):
+    rnd = random.Random(5)
+    rows = []
+    for i in range(200):
+        arrival = rnd.uniform(0, 30)
+        rows.append((0, i, arrival, arrival - rnd.choice([0.01, 0.01, 11, 25])))
+    recs = records_df(spark, [(p, o, a, tick_json("S", 1.0, ts)) for p, o, a, ts in rows])
+    got = {(r.partition, r.offset) for r in late_ticks(valid_ticks(recs), bucket="1 hour", bucket_rows=7).collect()}
+    assert got == set(_brute(rows))

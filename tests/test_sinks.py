@@ -38,3 +38,23 @@ def test_messages_to_text_folder_keyed_by_symbol(spark, tmp_path):
     write_messages(encode_messages(valid_ticks(recs)), path=out)
     lines = [json.loads(r.value) for r in spark.read.text(out).collect()]
     assert sorted((m["key"], json.loads(m["value"])["symbol"]) for m in lines) == [("A", "A"), ("B", "B")]
+
+
+def test_price_book_refresh_is_idempotent(spark):
+    from conftest import at
+
+    from tickwright.operators.prices import refresh_price_book
+
+    book = spark.createDataFrame(
+        [("A", 10.0, at(-3600).replace(tzinfo=None)), ("Z", 5.0, at(-3600).replace(tzinfo=None))],
+        "symbol string, start_price double, updated_at timestamp",
+    )
+    recs = records_df(
+        spark,
+        [(0, 0, 0.0, tick_json("A", 11.0, 1)), (0, 1, 0.0, tick_json("A", 0.0, 2)), (0, 2, 0.0, tick_json("a ", 3.0, 3))],
+    )
+    once = refresh_price_book(book, valid_ticks(recs))
+    twice = refresh_price_book(once, valid_ticks(recs))
+    rows = sorted((r.symbol, r.start_price) for r in once.collect())
+    assert rows == [("A", 11.0), ("Z", 5.0), ("a ", 3.0)]
+    assert sorted(once.collect()) == sorted(twice.collect())

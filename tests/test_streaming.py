@@ -230,3 +230,31 @@ def test_strategies_run_as_separate_named_queries(spark, tmp_path):
     log = recorder.as_log(spark, run_id=1)
     per = {r.processor: r.rows for r in progress_table(log).groupBy("processor").agg({"messages": "sum"}).withColumnRenamed("sum(messages)", "rows").collect()}
     assert per == {"momentum": 8, "avg": 8}
+
+
+def test_momentum_stream_resumes_without_loss_or_repeats(spark, tmp_path):
+    feed = str(tmp_path / "feed")
+    files = tick_files(
+        [
+            [("A", 100.0, 0), ("A", 103.0, 29)],
+            [("A", 103.0, 35)],
+            [("A", 104.0, 29.5)],
+            [("A", 103.0, 45), ("B", 10.0, 50), ("B", 11.0, 55)],
+            [("A", 103.0, 46)],
+            [("Z", 1.0, 600)],
+        ]
+    )
+    write_files(feed, files[:3])
+    target = StreamTarget(str(tmp_path / "out"), str(tmp_path / "ckpt"))
+
+    def run():
+        events = windows.momentum_stream(read_records_stream(spark, feed, max_files_per_trigger=1))
+        run_to_folder(windows.as_messages(events).select("value"), target, fmt="text")
+
+    run()
+    assert spark.read.text(target.output).count() == 0
+    write_files(feed, files[3:], start=3)
+    run()
+    run()
+    got = sorted((r.symbol, r.start_price, r.end_price) for r in read_messages(spark, target.output, EVENT_SCHEMA).collect())
+    assert got == [("A", 100.0, 104.0), ("B", 10.0, 11.0)]

@@ -14,24 +14,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwright.functions.timeutil import duration_micros, floor_div, seconds_between, utc_hour
+from tickwright.functions.timeutil import duration_micros, seconds_between, utc_hour
+from tickwright.operators.sequences import DEFAULT_BUCKET_ROWS, with_bucket
 from tickwright.schemas import ARRIVAL_ORDER
 
 
 def with_watermark_lag(
-    ticks: DataFrame, delay: str = "10 seconds", *, bucket: str = "1 minute", order: Sequence[str] = ARRIVAL_ORDER
+    ticks: DataFrame,
+    delay: str = "10 seconds",
+    *,
+    bucket: str = "1 minute",
+    bucket_rows: int | None = DEFAULT_BUCKET_ROWS,
+    order: Sequence[str] = ARRIVAL_ORDER,
 ) -> DataFrame:
     """Add ``late`` and ``lag_seconds`` to each tick.
 
     ``lag_seconds`` is the largest earlier-arrived event time minus this tick's, and
-    ``late`` is true when it exceeds ``delay``. The first tick has neither.
+    ``late`` is true when it exceeds ``delay``. The first tick has neither. Arrival
+    buckets holding more than ``bucket_rows`` ticks are cut into finer slices.
     """
     arrival = order[0]
-    b = floor_div(F.unix_micros(F.col(arrival)), duration_micros(bucket))
-    t = ticks.withColumn("_b", b)
+    t = with_bucket(ticks.withColumn("_all", F.lit(0)), arrival, bucket, "_all", bucket_rows).drop("_all")
     inside = Window.partitionBy("_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = t.groupBy("_b").agg(F.max("ts").alias("_bm"))
     t = t.withColumn("_local", F.max("ts").over(inside))
-    per_bucket = ticks.groupBy(b.alias("_b")).agg(F.max("ts").alias("_bm"))
     earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select("_b", F.max("_bm").over(earlier).alias("_carry"))
     t = t.join(carry, "_b", "left")
@@ -41,9 +47,11 @@ def with_watermark_lag(
     return t.withColumns({"lag_seconds": lag, "late": F.coalesce(late, F.lit(False))}).drop("_b", "_local", "_carry")
 
 
-def late_ticks(ticks: DataFrame, delay: str = "10 seconds", *, bucket: str = "1 minute") -> DataFrame:
+def late_ticks(
+    ticks: DataFrame, delay: str = "10 seconds", *, bucket: str = "1 minute", bucket_rows: int | None = DEFAULT_BUCKET_ROWS
+) -> DataFrame:
     """Only the ticks behind the watermark, with their lag."""
-    return with_watermark_lag(ticks, delay, bucket=bucket).filter(F.col("late")).drop("late")
+    return with_watermark_lag(ticks, delay, bucket=bucket, bucket_rows=bucket_rows).filter(F.col("late")).drop("late")
 
 
 def lateness_by_hour(ticks: DataFrame, delay: str = "10 seconds", *, bucket: str = "1 minute") -> DataFrame:

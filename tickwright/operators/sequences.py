@@ -37,7 +37,7 @@ DEFAULT_BUCKET_ROWS = 2_000_000
 _MAX_SPLIT_BITS = 20
 
 
-def _with_bucket(
+def with_bucket(
     df: DataFrame, time_col: str, bucket: str, key: str = "symbol", bucket_rows: int | None = DEFAULT_BUCKET_ROWS
 ) -> DataFrame:
     """Add ``_b``, a bucket id that rises with time within each key.
@@ -79,7 +79,7 @@ def rolling_sum(
     """
     if size < 1:
         raise ValueError("size must be at least 1")
-    t = _with_bucket(df, time_col, bucket, key, bucket_rows)
+    t = with_bucket(df, time_col, bucket, key, bucket_rows)
     part = Window.partitionBy(key, "_b")
     w = part.orderBy(*order)
     t = t.withColumns(
@@ -157,7 +157,7 @@ def running_count(
     name: str = "n",
 ) -> DataFrame:
     """1-based position of each row among its key's rows in ``order``."""
-    t = _with_bucket(df, time_col, bucket, key, bucket_rows)
+    t = with_bucket(df, time_col, bucket, key, bucket_rows)
     t = t.withColumn("_rn", F.row_number().over(Window.partitionBy(key, "_b").orderBy(*order)))
     before = _bucket_totals(t, key, F.count(F.lit(1)), "_before_n", 0)
     return (
@@ -179,7 +179,7 @@ def running_product(
     name: str = "_prod",
 ) -> DataFrame:
     """Product of ``factor`` over each key's rows up to and including this one, in ``order``."""
-    t = _with_bucket(df, time_col, bucket, key, bucket_rows)
+    t = with_bucket(df, time_col, bucket, key, bucket_rows)
     w = Window.partitionBy(key, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     t = t.withColumn("_local", F.product(F.col(factor)).over(w))
     before = _bucket_totals(t, key, F.product(F.col(factor)), "_before_p", 1.0)
