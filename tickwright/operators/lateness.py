@@ -76,3 +76,13 @@ def watermark_drops(ticks: DataFrame, delay: str = "10 seconds", *, bucket: str
         F.sum(F.when(F.col("late"), 1).otherwise(0)).cast("long").alias("dropped"),
         F.max(F.when(F.col("late"), F.col("lag_seconds"))).alias("max_lag_seconds"),
     )
+
+
+def late_ticks_by_partition(ticks: DataFrame, delay: str = "10 seconds", *, bucket: str = "1 minute") -> DataFrame:
+    """Per topic partition: ticks, late ticks and the worst lag, to spot a producer that falls behind."""
+    t = with_watermark_lag(ticks, delay, bucket=bucket)
+    return t.groupBy("partition").agg(
+        F.count(F.lit(1)).alias("ticks"),
+        F.sum(F.when(F.col("late"), 1).otherwise(0)).cast("long").alias("late"),
+        F.max(F.when(F.col("late"), F.col("lag_seconds"))).alias("max_lag_seconds"),
+    )

@@ -204,3 +204,18 @@ def day_open_close(ticks: DataFrame, order: Sequence[str] = TICK_ORDER) -> DataF
     return ticks.groupBy("symbol", utc_day(F.col("ts")).alias("day")).agg(
         F.min_by("price", o).alias("open_price"), F.max_by("price", o).alias("close_price")
     )
+
+
+def vwap_bars(ticks: DataFrame, window: str = "1 minute") -> DataFrame:
+    """Volume-weighted average price per symbol and window, over ticks that carry a volume.
+
+    ``vwap`` is sum(price x volume) / sum(volume); windows whose ticks have no volume
+    give no row.
+    """
+    t = ticks.filter(F.col("volume").isNotNull() & (F.col("volume") > 0))
+    out = t.groupBy("symbol", F.window("ts", window).alias("window")).agg(
+        F.sum(F.col("price") * F.col("volume")).alias("_pv"),
+        F.sum(F.col("volume").cast("long")).alias("volume"),
+        F.count(F.lit(1)).alias("ticks"),
+    )
+    return out.select("symbol", *_bounds(out), (F.col("_pv") / F.col("volume")).alias("vwap"), "volume", "ticks")

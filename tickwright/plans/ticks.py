@@ -183,3 +183,14 @@ def watermark_drops(spark: SparkSession, root: str) -> DataFrame:
     """Per symbol: ticks a 10-second-watermark window query drops as late."""
     return lateness.watermark_drops(ticks(spark, root, columns=("partition", "offset", "arrival", "symbol", "ts")), "10 seconds")
 
+
+
+def vwap_bars(spark: SparkSession, root: str) -> DataFrame:
+    """One-minute volume-weighted average prices per symbol."""
+    return windows.vwap_bars(ticks(spark, root, columns=(*PRICE_COLUMNS, "volume")), "1 minute")
+
+
+def late_ticks_by_partition(spark: SparkSession, root: str) -> DataFrame:
+    """Late ticks and worst lag behind a 10-second watermark per topic partition."""
+    t = ticks(spark, root, columns=("partition", "offset", "arrival", "ts"))
+    return lateness.late_ticks_by_partition(t, "10 seconds")

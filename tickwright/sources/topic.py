@@ -55,10 +55,13 @@ def spread_input(df: DataFrame) -> DataFrame:
     decoding would then run on those alone. A large feed has many splits already,
     and is returned unchanged.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the scan (such as Spark Connect) keep the input as is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
