@@ -258,3 +258,23 @@ def test_momentum_stream_resumes_without_loss_or_repeats(spark, tmp_path):
     run()
     got = sorted((r.symbol, r.start_price, r.end_price) for r in read_messages(spark, target.output, EVENT_SCHEMA).collect())
     assert got == [("A", 100.0, 104.0), ("B", 10.0, 11.0)]
+
+
+def test_moving_average_writer_carries_prices_across_batches_and_restart(spark, tmp_path):
+    from tickwright.plans.streams import SMA_MESSAGE_SCHEMA
+
+    feed = str(tmp_path / "feed")
+    files = tick_files([F1[:3], F1[3:5], [], F1[5:]])
+    write_files(feed, files[:2])
+    target = StreamTarget(str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    msgs, st = str(tmp_path / "msgs"), str(tmp_path / "state")
+
+    def run():
+        writer = batches.MovingAverageWriter(msgs, st, size=3)
+        run_for_each_batch(read_records_stream(spark, feed, max_files_per_trigger=1), target, writer)
+
+    run()
+    write_files(feed, files[2:], start=2)
+    run()
+    got = {r.offset: r.sma for r in read_messages(spark, msgs, SMA_MESSAGE_SCHEMA).collect()}
+    assert [got[i] for i in range(8)] == [10.0, 100.0, 10.5, 11.0, 100.5, 12.33, 0.12, 0.13]

@@ -71,11 +71,14 @@ def rolling_sum(
     time_col: str = "ts",
     bucket: str = DEFAULT_BUCKET,
     bucket_rows: int | None = DEFAULT_BUCKET_ROWS,
+    carry: DataFrame | None = None,
 ) -> DataFrame:
     """Sum and count of ``value`` over each row's last ``size`` rows of its key, itself included.
 
     Adds ``_sum`` and ``_count`` (fewer than ``size`` while the key warms up).
-    ``value`` should be an exact type such as whole cents.
+    ``value`` should be an exact type such as whole cents. ``carry`` holds values
+    that come before all rows of ``df``, as (key, ``_ci`` position, value) with at
+    most ``size - 1`` rows per key, such as the tail of an earlier micro-batch.
     """
     if size < 1:
         raise ValueError("size must be at least 1")
@@ -94,7 +97,20 @@ def rolling_sum(
     # The last size-1 rows of every bucket; the halo of a bucket is the size-1
     # tail rows of the same key just before it.
     tails = t.filter(F.col("_rn") > F.col("_n") - (size - 1)).select(key, "_b", *order, value, "_rn", "_n")
-    tw = Window.partitionBy(key).orderBy(*order)
+    tails = tails.withColumns({"_grp": F.lit(1), "_ci": F.lit(0).cast("long")})
+    if carry is not None:
+        c = carry.select(
+            key,
+            F.lit(-(2**62)).cast("long").alias("_b"),
+            *[F.lit(None).cast(df.schema[o].dataType).alias(o) for o in order],
+            F.col(value).cast(df.schema[value].dataType).alias(value),
+            F.col("_ci").cast("int").alias("_rn"),
+            F.lit(size - 1).cast("long").alias("_n"),
+            F.lit(0).alias("_grp"),
+            F.col("_ci").cast("long").alias("_ci"),
+        )
+        tails = c.unionByName(tails)
+    tw = Window.partitionBy(key).orderBy("_grp", "_ci", *order)
     halo = (
         tails.withColumn("_h", F.collect_list(value).over(tw.rowsBetween(1 - size, -1)))
         .filter(F.col("_rn") == F.greatest(F.lit(1), F.col("_n") - (size - 2)))
@@ -122,19 +138,52 @@ def rolling_average(
     bucket: str = DEFAULT_BUCKET,
     bucket_rows: int | None = DEFAULT_BUCKET_ROWS,
     scale: int = 2,
+    carry: DataFrame | None = None,
 ) -> DataFrame:
     """Moving average of each key's last ``size`` prices, one row per tick, as ``sma``.
 
     Computed on whole cents and rounded half up, so 0.12 and 0.13 average to 0.13.
-    While fewer than ``size`` ticks exist it averages those there are.
+    While fewer than ``size`` ticks exist it averages those there are. ``carry``
+    gives earlier prices in cents, as in :func:`rolling_sum`, column ``_c``.
     """
     df = ticks.withColumn("_c", to_cents(F.col("price"), scale))
-    r = rolling_sum(df, "_c", size, key=key, order=order, bucket=bucket, bucket_rows=bucket_rows)
+    r = rolling_sum(df, "_c", size, key=key, order=order, bucket=bucket, bucket_rows=bucket_rows, carry=carry)
     return r.withColumn("sma", from_cents(div_half_up(F.col("_sum"), F.col("_count")), scale)).drop(
         "_c", "_sum", "_count"
     )
 
 
+def last_values(
+    df: DataFrame,
+    value: str,
+    k: int,
+    *,
+    key: str = "symbol",
+    order: Sequence[str] = TICK_ORDER,
+    carry: DataFrame | None = None,
+) -> DataFrame:
+    """The last ``k`` values of every key, after any ``carry``, as (key, ``_ci`` 1..k, value).
+
+    The rows are first cut to the last ``k`` of each (key, partition) with a
+    salted pre-ranking, so a hot key is never ranked in one task.
+    """
+    from tickwright.operators.topk import first_per_group
+
+    rows = df.select(key, *order, value).withColumns({"_grp": F.lit(1), "_ci": F.lit(0).cast("long")})
+    if carry is not None:
+        c = carry.select(
+            key,
+            *[F.lit(None).cast(df.schema[o].dataType).alias(o) for o in order],
+            F.col(value).cast(df.schema[value].dataType).alias(value),
+            F.lit(0).alias("_grp"),
+            F.col("_ci").cast("long").alias("_ci"),
+        )
+        rows = c.unionByName(rows)
+    desc = [F.col("_grp").desc(), F.col("_ci").desc(), *[F.col(o).desc() for o in order]]
+    last = first_per_group(rows, [key], desc, k, rank="_r")
+    return last.select(key, (F.lit(k + 1) - F.col("_r")).cast("long").alias("_ci"), value)
+
+
 def _bucket_totals(t: DataFrame, key: str, agg, name: str, identity) -> DataFrame:
     """Per (key, bucket) total, and the running total of all earlier buckets of the key."""
     totals = t.groupBy(key, "_b").agg(agg.alias("_tot"))

@@ -69,11 +69,16 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return spread_input(spark.read.schema(RECORD_SCHEMA).parquet(path))
 
 
-def read_records_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_records_stream(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, spread: int | None = None
+) -> DataFrame:
     """Read an archived topic as a stream.
 
     ``path`` is a folder of Parquet files, or one Parquet file; a single file is read
     through its folder with a file-name filter, since a stream source needs a folder.
+    ``spread`` deals each micro-batch's records over that many tasks before any
+    decoding, for archives stored in a few large row groups (a Kafka source gets
+    the same from its ``minPartitions`` option, without a shuffle).
     """
     folder, name = _split(path)
     reader = spark.readStream.schema(RECORD_SCHEMA)
@@ -81,4 +86,5 @@ def read_records_stream(spark: SparkSession, path: str, max_files_per_trigger: i
         reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    stream = reader.parquet(folder)
+    return stream.repartition(spread) if spread else stream
