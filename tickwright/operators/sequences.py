@@ -32,7 +32,7 @@ from tickwright.functions.money import div_half_up, from_cents, to_cents
 from tickwright.functions.timeutil import duration_micros, floor_div
 from tickwright.schemas import RETURN_ORDER, TICK_ORDER
 
-DEFAULT_BUCKET = "1 hour"
+DEFAULT_BUCKET = "1 day"
 DEFAULT_BUCKET_ROWS = 2_000_000
 _MAX_SPLIT_BITS = 20
 
