@@ -3,7 +3,10 @@
 Each symbol is a group of ``applyInPandasWithState``. Within a micro-batch its ticks
 are put in (ts, partition, offset) order first; batches are taken as they come.
 State never expires and survives restarts through the checkpoint. A group holds
-one symbol's ticks of one micro-batch, which the trigger size bounds.
+one symbol's ticks of one micro-batch, so use these with a bounded trigger
+(``maxOffsetsPerTrigger``); for unbounded batches, such as replaying a whole table
+at once, :class:`tickwright.streaming.batches.MovingAverageWriter` spreads a symbol
+over many tasks.
 """
 
 from __future__ import annotations
