@@ -222,6 +222,7 @@ def test_strategies_run_as_separate_named_queries(spark, tmp_path):
         available_now=True,
     )
     wait_all(qs)
+    recorder.wait_for(qs.values())
     spark.streams.removeListener(recorder)
     assert {name: input_rows(q) for name, q in qs.items()} == {"momentum": 8, "avg": 8}
     assert {q.name for q in qs.values()} == {"momentum", "avg"}

@@ -122,6 +122,7 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(F.schema_of_variant(F.try_parse_json(cleaned)).startswith("OBJECT"), F.lit(False))
 
 
+# Quarantine reasons, in the order they are tested.
 REASONS = ("null_value", "not_object", "no_symbol", "bad_time", "bad_price")
 
 

@@ -9,7 +9,6 @@ it stays in the JVM.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pandas as pd
@@ -103,11 +102,3 @@ def strategy_counts(ticks: DataFrame, results: Mapping[str, DataFrame]) -> DataF
     return out.groupBy("strategy").agg(
         F.sum("i").cast("long").alias("input_rows"), F.sum("o").cast("long").alias("output_rows")
     )
-
-
-def state_to_json(state) -> str:
-    return json.dumps(state)
-
-
-def state_from_json(text: str | None):
-    return None if text is None else json.loads(text)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import threading
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQueryListener
@@ -39,6 +40,24 @@ class ProgressRecorder(StreamingQueryListener):
     def onQueryTerminated(self, event):
         pass
 
+    def wait_for(self, queries, timeout: float = 60.0) -> None:
+        """Wait until the reports of every batch the finished ``queries`` ran have arrived.
+
+        Listener events are delivered asynchronously, so the last reports of a query
+        can arrive after the query has stopped.
+        """
+        deadline = time.monotonic() + timeout
+        wanted = {q.name or str(q.id): len(q.recentProgress) for q in queries}
+        while time.monotonic() < deadline:
+            with self._lock:
+                have = {}
+                for name, _, _ in self.reports:
+                    have[name] = have.get(name, 0) + 1
+            if all(have.get(n, 0) >= k for n, k in wanted.items()):
+                return
+            time.sleep(0.1)
+        raise TimeoutError(f"progress reports still missing for {wanted}")
+
     def as_log(self, spark: SparkSession, run_id: int) -> DataFrame:
         """The recorded reports as progress-log rows of one backtest run."""
         with self._lock:

@@ -86,7 +86,7 @@ def moving_average_stream(ticks: DataFrame, size: int = 30) -> DataFrame:
     )
 
 
-def keyed_strategy_update(fn: KeyedFn, out_names: list[str], key: str):
+def keyed_strategy_update(fn: KeyedFn, out_names: list[str]):
     def update(group_key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         pdf = pd.concat(list(batches), ignore_index=True).sort_values(list(TICK_ORDER), kind="stable")
         current = json.loads(state.get[0]) if state.exists else None
@@ -110,5 +110,5 @@ def keyed_strategy_stream(ticks: DataFrame, fn: KeyedFn, schema: str, *, key: st
     """
     names = [f.strip().split(" ")[0] for f in schema.split(",")]
     return ticks.groupBy(key).applyInPandasWithState(
-        keyed_strategy_update(fn, names, key), schema, "state string", "append", GroupStateTimeout.NoTimeout
+        keyed_strategy_update(fn, names), schema, "state string", "append", GroupStateTimeout.NoTimeout
     )
