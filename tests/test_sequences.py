@@ -143,3 +143,27 @@ def test_compounding_matches_brute_force(spark, rets):
     assert _seq(compound_prices(r, b, bucket="3 seconds")) == pytest.approx(want, rel=1e-12)
     assert _seq(compound_prices(r, b, bucket="1 minute", bucket_rows=4)) == pytest.approx(want, rel=1e-12)
     assert _seq(compound_prices_stepwise(r, b)) == want_steps
+
+
+def test_stepwise_compounding_matches_a_sequential_loop_on_stored_returns(spark):
+    import os
+
+    import duckdb
+
+    from conftest import data_root
+    from tickwright.plans import ticks as jobs
+
+    root = data_root("odd")
+    got = {r.seq: r.price for r in jobs.compound_prices_stepwise(spark, root).collect()}
+    rows = duckdb.sql(
+        f"""SELECT DISTINCT r.symbol, r.ts, r.seq, r.ret, b.start_price
+        FROM '{os.path.join(root, "tick_returns.parquet")}' r JOIN '{os.path.join(root, "price_book.parquet")}' b USING (symbol)
+        WHERE r.ret IS NOT NULL ORDER BY r.symbol, r.ts, r.seq"""
+    ).fetchall()
+    want, current, price = {}, None, None
+    for symbol, _ts, seq, ret, start in rows:
+        if symbol != current:
+            current, price = symbol, Decimal(repr(start)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        price = (price * (1 + Decimal(repr(ret)))).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        want[seq] = float(price)
+    assert got == want
