@@ -11,6 +11,7 @@ so a hot symbol costs one row per window and map task in the shuffle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -102,29 +103,23 @@ def momentum_sweep(
     thresholds: Sequence[float] = (0.005, 0.01, 0.02, 0.05),
     order: Sequence[str] = TICK_ORDER,
 ) -> DataFrame:
-    """Event and symbol counts for every window length and threshold, from one pass over the ticks.
+    """Event and symbol counts for every window length and threshold.
 
-    Each tick is tagged with its window start for every length, so the open and
-    close of all lengths come from a single partial aggregation; the threshold
-    grid is then evaluated on the much smaller window table.
+    Only the finest windows (the greatest common divisor of the lengths) are built
+    from the ticks. Epoch-aligned windows nest, so every longer window's open is
+    the open of its first finer window and its close the close of its last: the
+    other lengths are rolled up from the much smaller table of finer windows.
     """
-    m = F.unix_micros("ts")
-    tagged = ticks.select(
-        "symbol",
-        "price",
-        *order,
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(int(w)).alias("w"), (m - F.pmod(m, F.lit(int(w) * 1_000_000))).alias("s"))
-                    for w in windows_seconds
-                ]
-            )
-        ).alias("_win"),
+    lengths = [int(w) for w in windows_seconds]
+    base = math.gcd(*lengths)
+    fine = window_prices(ticks, f"{base} seconds", with_count=False, order=order).select(
+        "symbol", F.unix_micros("start").alias("_s"), "start_price", "end_price"
     )
-    o = _order(order)
+    s = F.col("_s")
+    tags = F.array(*[F.struct(F.lit(w).cast("long").alias("w"), (s - F.pmod(s, F.lit(w * 1_000_000))).alias("s")) for w in lengths])
+    tagged = fine.select("symbol", "_s", "start_price", "end_price", F.explode(tags).alias("_win"))
     wins = tagged.groupBy("symbol", F.col("_win.w").alias("window_seconds"), F.col("_win.s").alias("start")).agg(
-        F.min_by("price", o).alias("start_price"), F.max_by("price", o).alias("end_price")
+        F.min_by("start_price", "_s").alias("start_price"), F.max_by("end_price", "_s").alias("end_price")
     )
     ch = price_change(F.col("start_price"), F.col("end_price"))
     ok = ch.isNotNull() & ~F.isnan(ch)
@@ -150,10 +145,10 @@ def momentum_sweep(
             ]
         )
     )
-    out = per_window.select(F.col("window_seconds").cast("long"), rows.alias("r"))
+    out = per_window.select("window_seconds", rows.alias("r"))
     # Window lengths with no ticks at all still get their rows, with zero counts.
     grid = ticks.sparkSession.createDataFrame(
-        [(int(w), float(t)) for w in windows_seconds for t in thresholds], "window_seconds long, threshold double"
+        [(w, float(t)) for w in lengths for t in thresholds], "window_seconds long, threshold double"
     )
     counted = out.select("window_seconds", "r.threshold", "r.events", "r.symbols")
     return grid.join(counted, ["window_seconds", "threshold"], "left").select(
