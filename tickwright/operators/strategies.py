@@ -1,7 +1,8 @@
 """User-defined strategies on ticks: per record, keyed with state, and several side by side.
 
-A record strategy is a Python function of one tick (a dict) returning a dict, or
-``None`` / ``{}`` to drop the tick; a dropped tick still counts as processed. A
+A record strategy is a Python function of one tick (a dict, missing values as
+``None``) returning a dict, or ``None`` / ``{}`` to drop the tick; a dropped tick
+still counts as processed. A
 keyed strategy also receives and returns its per-key state. When the logic fits
 column expressions, pass a DataFrame transform to :func:`run_strategies` instead:
 it stays in the JVM.
@@ -26,9 +27,14 @@ def _frame(rows: list[dict], schema: T.StructType) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=schema.names)
 
 
-def _records(pdf: pd.DataFrame) -> Iterator[dict]:
-    cols = list(pdf.columns)
-    for values in zip(*[pdf[c] for c in cols]):
+def records_of(pdf: pd.DataFrame) -> Iterator[dict]:
+    """The rows of an Arrow batch as dicts, with missing values as None.
+
+    Pandas holds a missing integer as NaN; a strategy sees None instead.
+    """
+    clean = pdf.astype(object).where(pdf.notna(), None)
+    cols = list(clean.columns)
+    for values in zip(*[clean[c] for c in cols]):
         yield dict(zip(cols, values))
 
 
@@ -38,7 +44,7 @@ def apply_strategy(ticks: DataFrame, fn: RecordFn, schema: T.StructType | str) -
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            kept = [r for r in (fn(rec) for rec in _records(pdf)) if r]
+            kept = [r for r in (fn(rec) for rec in records_of(pdf)) if r]
             if kept:
                 yield _frame([{k: r.get(k) for k in out_schema.names} for r in kept], out_schema)
 
@@ -66,7 +72,7 @@ def apply_keyed_strategy(
         current, state = object(), None
         for pdf in batches:
             kept = []
-            for rec in _records(pdf):
+            for rec in records_of(pdf):
                 if rec[key] != current:
                     current, state = rec[key], None
                 state, res = fn(state, rec)

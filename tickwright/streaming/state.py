@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tickwright.operators.decode import parse_records
-from tickwright.operators.strategies import KeyedFn
+from tickwright.operators.strategies import KeyedFn, records_of
 from tickwright.schemas import TICK_ORDER
 
 SMA_SCHEMA = "partition int, offset long, symbol string, ts timestamp, price double, sma double"
@@ -91,9 +91,8 @@ def keyed_strategy_update(fn: KeyedFn, out_names: list[str]):
         pdf = pd.concat(list(batches), ignore_index=True).sort_values(list(TICK_ORDER), kind="stable")
         current = json.loads(state.get[0]) if state.exists else None
         out = []
-        cols = list(pdf.columns)
-        for values in zip(*[pdf[c] for c in cols]):
-            current, res = fn(current, dict(zip(cols, values)))
+        for rec in records_of(pdf):
+            current, res = fn(current, rec)
             if res:
                 out.append({k: res.get(k) for k in out_names})
         state.update((json.dumps(current),))
