@@ -35,3 +35,24 @@ def take_first(df: DataFrame, n: int | None, order: Sequence[str]) -> DataFrame:
     if not n:
         return df
     return df.orderBy(*order).limit(n)
+
+
+def take_first_unique(df: DataFrame, n: int | None, order: Sequence[str]) -> DataFrame:
+    """The first ``n`` distinct rows in ``order``, where repeated rows are copies of one.
+
+    Copies share their place in ``order``, so the first k rows hold the first
+    distinct rows plus their copies. k starts at ``n`` and grows by the copies found
+    among the first k, each step a per-partition top-k with no shuffle; the rows
+    examined are bounded by ``n`` plus the copies among them. ``None`` or 0 means all
+    rows, de-duplicated with a shuffle.
+    """
+    if not n:
+        return df.distinct()
+    k = n
+    while True:
+        head = df.orderBy(*order).limit(k)
+        seen = head.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(F.struct(*df.columns)).alias("unique")).first()
+        if seen["unique"] >= n or seen["rows"] < k:
+            break
+        k += n - seen["unique"]
+    return df.orderBy(*order).limit(k).distinct().orderBy(*order).limit(n)

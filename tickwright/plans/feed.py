@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tickwright.functions.timeutil import utc_day
 from tickwright.operators import audit, decode
 from tickwright.operators.encode import encode_all, encode_messages
-from tickwright.operators.topk import take_first
+from tickwright.operators.topk import take_first_unique
 from tickwright.operators.windows import detect_momentum
 from tickwright.schemas import ARRIVAL_ORDER, RECORD_KEY
 from tickwright.sources import tables
@@ -101,9 +101,8 @@ def duplicate_flags(spark: SparkSession, root: str) -> DataFrame:
 
 def first_messages(spark: SparkSession, root: str, n: int = 1000) -> DataFrame:
     """The first ``n`` records in arrival order, as a monitor with a message limit shows them."""
-    recs = tables.tick_feed(spark, root).withColumnRenamed("timestamp", "arrival")
-    once = decode.unique_records(recs.select(*RECORD_KEY, "arrival", "value"))
-    return take_first(once, n, ARRIVAL_ORDER).select(
+    recs = tables.tick_feed(spark, root).select(*RECORD_KEY, F.col("timestamp").alias("arrival"), "value")
+    return take_first_unique(recs, n, ARRIVAL_ORDER).select(
         "partition", "offset", F.col("arrival").alias("timestamp"), "value"
     )
 
