@@ -58,3 +58,32 @@ def test_price_book_refresh_is_idempotent(spark):
     rows = sorted((r.symbol, r.start_price) for r in once.collect())
     assert rows == [("A", 11.0), ("Z", 5.0), ("a ", 3.0)]
     assert sorted(once.collect()) == sorted(twice.collect())
+
+
+def test_message_sink_arguments(spark, tmp_path):
+    import pytest
+
+    from tickwright.sources.topic import read_records_stream
+
+    df = spark.createDataFrame([("A", "{}")], "key string, value string")
+    with pytest.raises(ValueError):
+        write_messages(df)
+    with pytest.raises(ValueError):
+        write_messages(df, path=str(tmp_path / "a"), topic="t")
+    (tmp_path / "none").mkdir()
+    stream = read_records_stream(spark, str(tmp_path / "none"))
+    with pytest.raises(ValueError):
+        write_messages(stream.selectExpr("CAST(value AS STRING) AS value"), path=str(tmp_path / "b"))
+
+
+def test_records_stream_reads_one_file_through_its_folder(spark, tmp_path):
+    from conftest import RECORD_DDL, at
+
+    from tickwright.sources.topic import read_records_stream
+
+    folder = tmp_path / "feed"
+    rows = [("tick_stream", 0, i, at(i), 0, None, tick_json("A", 1.0, i)) for i in range(3)]
+    spark.createDataFrame(rows, RECORD_DDL).coalesce(1).write.parquet(str(folder / "tick_feed.parquet"))
+    spark.createDataFrame(rows, RECORD_DDL).write.parquet(str(folder / "other.parquet"))
+    stream = read_records_stream(spark, str(folder / "tick_feed.parquet"), max_files_per_trigger=1, spread=2)
+    assert stream.isStreaming
