@@ -279,3 +279,13 @@ def test_moving_average_writer_carries_prices_across_batches_and_restart(spark,
     run()
     got = {r.offset: r.sma for r in read_messages(spark, msgs, SMA_MESSAGE_SCHEMA).collect()}
     assert [got[i] for i in range(8)] == [10.0, 100.0, 10.5, 11.0, 100.5, 12.33, 0.12, 0.13]
+
+
+def test_first_n_of_a_stream(spark, tmp_path):
+    from tickwright.operators.topk import take_first
+
+    feed = str(tmp_path / "feed")
+    write_files(feed, tick_files([F1[:3], F1[3:]]))
+    target = StreamTarget(str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    run_to_folder(take_first(read_records_stream(spark, feed, max_files_per_trigger=1), 5, ["timestamp"]), target)
+    assert read_records(spark, target.output).count() == 5

@@ -31,9 +31,13 @@ def take_first(df: DataFrame, n: int | None, order: Sequence[str]) -> DataFrame:
     """The first ``n`` rows in ``order``; ``None`` or 0 means all rows.
 
     Planned as a per-partition top-n followed by a merge of those, never a full sort.
+    A stream cannot be sorted: there it passes on the first ``n`` rows to arrive, in
+    append mode, with no promise about which of a micro-batch's rows those are.
     """
     if not n:
         return df
+    if df.isStreaming:
+        return df.limit(n)
     return df.orderBy(*order).limit(n)
 
 
