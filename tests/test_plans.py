@@ -53,3 +53,15 @@ def test_small_tables_join_by_broadcast_after_size_check(spark, root):
 def test_filters_reach_the_scan(spark, root):
     p = plan(runs.progress_metrics(spark, root))
     assert re.search(r"PushedFilters: \[IsNotNull\(progress\)", p)
+
+
+def test_duplicate_flags_join_on_unique_positions(spark, root):
+    p = plan(feed.duplicate_flags(spark, root))
+    joins = re.findall(r"(?:SortMergeJoin|BroadcastHashJoin|ShuffledHashJoin) \[([^\]]*)\]", p)
+    assert joins and all({c.split("#")[0].strip() for c in j.split(",")} == {"partition", "offset"} for j in joins)
+
+
+def test_first_messages_never_shuffles_payloads_by_hash(spark, root):
+    p = plan(feed.first_messages(spark, root))
+    assert "TakeOrderedAndProject" in p
+    assert not re.search(r"Exchange hashpartitioning\([^)]*value", p)
