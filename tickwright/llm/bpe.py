@@ -9,6 +9,7 @@ travel packed as little-endian unsigned 32-bit integers, the usual form of train
 from __future__ import annotations
 
 import json
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,19 @@ WORD_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
+_LATIN = [chr(c) for c in range(256)]
+
+
+def _latin_pattern() -> re.Pattern[str]:
+    """The same pattern for texts without characters beyond U+00FF, which the standard library matches faster."""
+    letters, numbers, spaces = (
+        "".join(re.escape(c) for c in _LATIN if regex.match(kind, c)) for kind in (r"\p{L}", r"\p{N}", r"\p{White_Space}")
+    )
+    return re.compile(
+        rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{numbers}]+| ?[^{spaces}{letters}{numbers}]+|[{spaces}]+(?![^{spaces}])|[{spaces}]+"
+    )
+
+
 _NO_RANK = np.iinfo(np.int64).max
 
 
@@ -36,7 +50,7 @@ def _byte_letters() -> dict[str, int]:
 class BytePairCodec:
     """Vocabulary, merge table and a bounded memory of words already merged."""
 
-    def __init__(self, tokenizer_file: str, remembered_words: int = 200_000):
+    def __init__(self, tokenizer_file: str, remembered_words: int = 400_000):
         with open(tokenizer_file, encoding="utf-8") as f:
             spec = json.load(f)
         vocab, letters = spec["model"]["vocab"], _byte_letters()
@@ -55,7 +69,7 @@ class BytePairCodec:
         self.merged_ids = np.array([vocab[a + b] for a, b in pairs], np.int64)
         self.remembered_words = remembered_words
         self.known: dict[str, bytes] = {}
-        self.words = regex.compile(WORD_PATTERN)
+        self.words, self.latin_words = regex.compile(WORD_PATTERN), _latin_pattern()
         self.specials = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
 
     def merge(self, words: list[bytes]) -> list[bytes]:
@@ -88,13 +102,20 @@ class BytePairCodec:
         ends = np.cumsum(np.bincount(owners, minlength=len(words))) * 4
         return [packed[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
 
+    def _words(self, text: str) -> list[str]:
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return self.words.findall(text)
+        return self.latin_words.findall(text)
+
     def _pieces(self, text: str) -> list[str]:
         """The words of a text; special tokens in it stand alone."""
         if not self.specials or not any(s in text for s in self.special):
-            return self.words.findall(text)
+            return self._words(text)
         found: list[str] = []
         for part in self.specials.split(text):
-            found += [part] if part in self.special else self.words.findall(part)
+            found += [part] if part in self.special else self._words(part)
         return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -103,7 +124,7 @@ class BytePairCodec:
         if len(self.known) > self.remembered_words:
             self.known.clear()
         self.known.update({s: np.array([i], "<u4").tobytes() for s, i in self.special.items()})
-        new = list(set().union(*cut) - self.known.keys())
+        new = [w for w in set().union(*cut) if w not in self.known]
         if new:
             self.known.update(zip(new, self.merge([w.encode() for w in new]), strict=True))
         return [b"".join(map(self.known.__getitem__, words)) for words in cut]

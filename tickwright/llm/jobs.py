@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.llm import bpe, decontaminate, quality, secrets, urls
+from tickwright.llm import bpe, decontaminate, language_model, near_copies, parsing, quality, secrets, suffix_arrays, urls
 from tickwright.sources.tables import read_table
 
 #: Hosts and paths with a fixed verdict; the longest that fits a URL wins.
@@ -83,3 +83,28 @@ def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     rules = [urls.UrlRule.for_site(verdict, name) for verdict, name in SITE_RULES]
     pages = read_table(spark, root, "pages").select("page_id", "url")
     return urls.filter_urls(pages, [*rules, *urls.UNWANTED]).select("page_id", "host", "path", "rule", "verdict")
+
+
+def near_copy_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Which class of near copies each document belongs to, named by its smallest document id."""
+    return near_copies.near_copy_classes(_documents(spark, root))
+
+
+def repeated_text(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document is text of 200 bytes or more that also stands elsewhere, and a digest of the rest."""
+    kept = suffix_arrays.drop_repeated_strings(_documents(spark, root))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document are in passages of 35 words or more that also stand elsewhere, and a digest of the rest."""
+    kept = parsing.drop_repeated_passages(_documents(spark, root))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of each document; a fifth of them, chosen by id, takes no part in training."""
+    docs = _documents(spark, root)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    scores = language_model.score_texts(docs, ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.llm.text import WordHashes, as_bytes, covered, run_hashes
+from tickwright.session import checkpoint_root
 
 SYMBOLS = b"#*$%&|<>"
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -59,7 +60,8 @@ def host_verdicts(judged: DataFrame, host: str, failed: str, bad_rate: float = 0
     host rates scatter beyond chance (method of moments). Without such scatter, or with one
     host, the prior outweighs every host. A null host counts as a host of its own.
     """
-    hosts = judged.groupBy(host).agg(F.count("*").alias("host_docs"), F.sum(F.col(failed).cast("long")).alias("host_failed"))
+    checkpoint_root(judged.sparkSession)
+    hosts = judged.groupBy(host).agg(F.count("*").alias("host_docs"), F.sum(F.col(failed).cast("long")).alias("host_failed")).checkpoint()
     rate = F.col("host_failed") / F.col("host_docs")
     n, failures, squares, k = hosts.agg(
         F.sum("host_docs"), F.sum("host_failed"), F.sum(F.col("host_docs") * rate * rate), F.count("*")
@@ -98,10 +100,11 @@ def judge_documents(
         (F.col("n_symbols") > 0.3 * F.col("word_chars")) | (F.col("word_chars") > 25 * n)
         | (F.col("n_dup_lines") > 0.5 * F.size(F.split(F.coalesce(F.col(text), F.lit("")), "\n")))
     )
+    judged = judged.withColumn("__doubtful", doubtful)  # before the join, so that it need not carry texts
     hosts = host_verdicts(judged, "__host", "base_failed").select("__host", "host_rate", "host_bad")
     return (
         judged.drop("host_rate", "host_bad")
         .join(hosts, "__host", "left")
-        .withColumn("kept", ~F.col("base_failed") & ~(doubtful & F.coalesce("host_bad", F.lit(False))))
-        .drop("__host", "host_bad")
+        .withColumn("kept", ~F.col("base_failed") & ~(F.col("__doubtful") & F.coalesce("host_bad", F.lit(False))))
+        .drop("__host", "__doubtful", "host_bad")
     )
