@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.llm import bpe, decontaminate, language_model, near_copies, parsing, quality, secrets, suffix_arrays, urls
+from tickwright.llm import bpe, decontaminate, language_model, near_copies, parsing, quality, secrets, site_quality, suffix_arrays, urls
 from tickwright.sources.tables import read_table
 
 #: Hosts and paths with a fixed verdict; the longest that fits a URL wins.
@@ -108,3 +108,8 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     scores = language_model.score_texts(docs, ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's chance of being junk or toxic, given its text and where it comes from, and whether it stays."""
+    return site_quality.classify_documents(_documents(spark, root, "source", "lang"), read_table(spark, root, "labels"))
