@@ -169,7 +169,7 @@ def _hash_windows(unit: Unit):
     return hashed
 
 
-def repeated_windows(texts: DataFrame, unit: Unit, search: Search, block: int = 20_000) -> DataFrame:
+def repeated_windows(texts: DataFrame, unit: Unit, search: Search, block: int = 8_000) -> DataFrame:
     """For each ``doc`` of ``texts`` with repeated windows, ``spans``: ranges (lo, hi) of their starts, hi exclusive.
 
     A window is repeated if its content also starts anywhere else, in the same text or another.
