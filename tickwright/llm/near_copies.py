@@ -76,12 +76,19 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(100 * common >= percent * (F.col("n_a") + F.col("n_b") - common)).select("a", "b")
 
 
-def near_copy_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
+def _possible(n: str, alone: str, other_n: str, other_alone: str, percent: int) -> Column:
+    """Whether two sets could be similar enough, given their sizes and how many members are in no other set."""
+    most = F.least(F.col(n) - F.col(alone), F.col(other_n) - F.col(other_alone))
+    return 100 * most >= percent * (F.col(n) + F.col(other_n) - most)
+
+
+def near_copy_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 80, broadcast_ids: int = 1_000_000) -> DataFrame:
     """For each row its id, ``n_shingles`` and ``component_id``: the smallest id that links lead to, its own included.
 
     Two documents are linked when their sets have at least ``percent`` % of their union in
     common. Null and empty texts have no shingles and no links. Rows of one id
-    are one document. Other columns are ignored. Sets are compared by 64-bit hashes.
+    are one document. Other columns are ignored. Sets are compared by 64-bit hashes. The ids
+    whose texts are read again are broadcast if they number at most ``broadcast_ids``.
     """
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"))
@@ -92,7 +99,8 @@ def near_copy_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     alone = rows.select("doc", F.explode("tested").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("docs"), F.min("doc").alias("doc"))
     alone = alone.where("docs = 1").groupBy("doc").agg(F.count("*").alias("alone"))
     first = rows.where("n > 0").groupBy("digest").agg(F.min("doc").alias("doc"), F.first("n").alias("n")).checkpoint()
-    open_sets = first.join(alone, "doc", "left").where(F.coalesce("alone", F.lit(0)) <= may_lack).select("doc")
+    open_sets = first.join(alone, "doc", "left").where(F.coalesce("alone", F.lit(0)) <= may_lack).select("doc").checkpoint()
+    open_sets = F.broadcast(open_sets) if open_sets.count() <= broadcast_ids else open_sets
     sets = texts.join(open_sets, "doc", "left_semi").dropDuplicates(["doc"]).select("doc", shingle_set(F.col("text")).alias("all")).checkpoint()
 
     # Shingles in order of frequency; those of a single set come first in it but lead nowhere.
@@ -105,11 +113,11 @@ def near_copy_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     members = listed.select("grp", "doc")
 
     # First links: each set with the purest set of every list that its group is in, and with its group's first.
-    purity = F.struct((F.col("alone") / F.col("n")).alias("part"), F.col("doc").alias("hub"))
+    purity = F.struct((F.col("alone") / F.col("n")).alias("part"), F.col("doc").alias("hub"), F.col("n").alias("hub_n"), F.col("alone").alias("hub_alone"))
     groups = listed.groupBy("grp", "n", "alone", "prefix").agg(F.min(purity).alias("purest"))
-    postings = groups.select("grp", "purest", F.explode("prefix").alias("shingle"))
-    hubs = postings.groupBy("shingle").agg(F.min("purest").alias("purest"))
-    to_hub = postings.select("grp", "shingle").join(hubs, "shingle").select("grp", F.col("purest.hub").alias("b"))
+    postings = groups.select("grp", "n", "alone", "purest", F.explode("prefix").alias("shingle"))
+    hubs = postings.groupBy("shingle").agg(F.min("purest").alias("best"))
+    to_hub = postings.drop("purest").join(hubs, "shingle").where(_possible("n", "alone", "best.hub_n", "best.hub_alone", percent)).select("grp", F.col("best.hub").alias("b"))
     to_hub = to_hub.union(groups.select("grp", "purest.hub")).distinct()
     pairs = members.join(to_hub, "grp").where("doc != b").select(F.col("doc").alias("a"), "b")
     near = _linked(pairs, listed, percent).checkpoint()
@@ -120,8 +128,7 @@ def near_copy_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     split = split.select("doc", "n", "alone", "prefix", "part", F.xxhash64("grp", "part").alias("grp")).checkpoint()
     lists = split.dropDuplicates(["grp"]).select("grp", "n", "alone", "part", F.explode("prefix").alias("shingle"))
     x, y = lists.alias("x"), lists.alias("y")
-    most = F.least(F.col("x.n") - F.col("x.alone"), F.col("y.n") - F.col("y.alone"))
-    possible = (F.col("x.part") < F.col("y.part")) & (100 * most >= percent * (F.col("x.n") + F.col("y.n") - most))
+    possible = (F.col("x.part") < F.col("y.part")) & _possible("x.n", "x.alone", "y.n", "y.alone", percent)
     grouped = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & possible).select(F.col("x.grp").alias("g"), F.col("y.grp").alias("h")).distinct()
     members = split.select(F.col("grp").alias("g"), F.col("doc").alias("a"))
     others = split.select(F.col("grp").alias("h"), F.col("doc").alias("b"))
