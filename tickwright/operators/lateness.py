@@ -64,13 +64,21 @@ def lateness_by_hour(ticks: DataFrame, delay: str = "10 seconds", *, bucket: str
     )
 
 
-def watermark_drops(ticks: DataFrame, delay: str = "10 seconds", *, bucket: str = "1 minute") -> DataFrame:
-    """Per symbol: ticks, ticks a streaming window query would drop as late, and the worst lag.
+def watermark_drops(
+    ticks: DataFrame, delay: str = "10 seconds", window: str = "30 seconds", *, bucket: str = "1 minute"
+) -> DataFrame:
+    """Per symbol: ticks, ticks a streaming query over ``window`` would drop as late, and the worst lag among them.
 
-    A stream fed one record at a time drops exactly the ticks behind the watermark;
-    larger micro-batches can only drop fewer, since their watermark moves later.
+    A tick is dropped when the watermark has reached the end of its window; a late tick
+    of an open window still counts. This is what a stream fed one record at a time
+    drops; larger micro-batches can only drop fewer, since their watermark moves later.
     """
     t = with_watermark_lag(ticks, delay, bucket=bucket)
+    width = duration_micros(window)
+    ts = F.unix_micros(F.col("ts"))
+    watermark = ts + F.round(F.col("lag_seconds") * 1_000_000).cast("long") - duration_micros(delay)
+    closed = ts - F.pmod(ts, F.lit(width)) + width <= watermark
+    t = t.withColumn("late", F.coalesce(closed, F.lit(False)))
     return t.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("ticks"),
         F.sum(F.when(F.col("late"), 1).otherwise(0)).cast("long").alias("dropped"),

@@ -169,10 +169,14 @@ def daily_event_counts(events: DataFrame) -> DataFrame:
     )
 
 
-def window_average(ticks: DataFrame, window: str = "10 seconds", order: Sequence[str] = TICK_ORDER) -> DataFrame:
-    """Mean price per symbol and window (unrounded, repeats counted) with the last price and its time."""
+def window_average(ticks: DataFrame, window: str | Column = "10 seconds", order: Sequence[str] = TICK_ORDER) -> DataFrame:
+    """Mean price per symbol and window (unrounded, repeats counted) with the last price and its time.
+
+    ``window`` is a length, or a column with each tick's window.
+    """
     o = _order(order)
-    out = ticks.groupBy("symbol", F.window("ts", window).alias("window")).agg(
+    bounds = F.window("ts", window) if isinstance(window, str) else window
+    out = ticks.groupBy("symbol", bounds.alias("window")).agg(
         F.max_by("price", o).alias("price"), F.max("ts").alias("last_ts"), F.avg("price").alias("sma")
     )
     return out.select("symbol", *_bounds(out), F.col("last_ts").alias("ts"), "price", "sma")

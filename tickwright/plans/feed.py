@@ -89,7 +89,8 @@ def feed_span(spark: SparkSession, root: str) -> DataFrame:
 
 def message_rate(spark: SparkSession, root: str) -> DataFrame:
     """Records per second of arrival time, 0 when no time passed."""
-    return audit.message_rate(records(spark, root))
+    arrivals = tables.tick_feed(spark, root).select("partition", "offset", F.col("timestamp").alias("arrival"))
+    return audit.message_rate(arrivals)
 
 
 def duplicate_flags(spark: SparkSession, root: str) -> DataFrame:

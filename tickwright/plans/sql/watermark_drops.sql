@@ -49,7 +49,7 @@ prev AS (
 ),
 lag AS (
     SELECT *, (epoch_us(prev_max) - epoch_us(ts)) / 1e6 AS lag_seconds,
-        coalesce(epoch_us(ts) < epoch_us(prev_max) - 10000000, false) AS late
+        coalesce(epoch_us(ts) - epoch_us(ts) % 30000000 + 30000000 <= epoch_us(prev_max) - 10000000, false) AS late
     FROM prev
 )
 SELECT symbol, count(*) AS ticks, count(*) FILTER (WHERE late) AS dropped,

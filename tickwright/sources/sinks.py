@@ -77,6 +77,6 @@ def append_new(df: DataFrame, path: str, key: tuple[str, ...], partition_by: tup
     """
     spark = df.sparkSession
     if path_exists(spark, path):
-        existing = spark.read.parquet(path).select(*key)
+        existing = spark.read.schema(df.select(*key).schema).parquet(path)
         df = df.join(existing, list(key), "left_anti")
     write_table(df, path, partition_by, mode="append")

@@ -6,8 +6,6 @@ timestampType, key, value), so every operator downstream works on either.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwright.schemas import RECORD_SCHEMA
@@ -42,31 +40,23 @@ def read_kafka(
     return reader.load()
 
 
-def _split(path: str) -> tuple[str, str | None]:
-    if path.endswith(".parquet") and not os.path.isdir(path):
-        return os.path.dirname(path) or ".", os.path.basename(path)
+def _split(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """The folder to stream from, and the file in it when ``path`` is one; works for any store Spark can read."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if store.exists(where) and store.getFileStatus(where).isFile():
+        return where.getParent().toString(), where.getName()
     return path, None
 
 
-def spread_input(df: DataFrame) -> DataFrame:
-    """Spread a table read in fewer splits than the cluster has cores over all of them.
+def read_records(spark: SparkSession, path: str, spread: int | None = None) -> DataFrame:
+    """Read an archived topic (Parquet with the record columns) as a table.
 
-    A feed stored in a few large row groups is scanned by a few tasks, and JSON
-    decoding would then run on those alone. A large feed has many splits already,
-    and is returned unchanged.
+    ``spread`` deals the records over that many tasks before any decoding, for an
+    archive stored in fewer row groups than the cluster has cores.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without direct access to the scan (such as Spark Connect) keep the input as is.
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Read an archived topic (Parquet with the record columns) as a table."""
-    return spread_input(spark.read.schema(RECORD_SCHEMA).parquet(path))
+    records = spark.read.schema(RECORD_SCHEMA).parquet(path)
+    return records.repartition(spread) if spread else records
 
 
 def read_records_stream(
@@ -80,7 +70,7 @@ def read_records_stream(
     decoding, for archives stored in a few large row groups (a Kafka source gets
     the same from its ``minPartitions`` option, without a shuffle).
     """
-    folder, name = _split(path)
+    folder, name = _split(spark, path)
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if name:
         reader = reader.option("pathGlobFilter", name)

@@ -59,11 +59,14 @@ def momentum_stream(
 def window_average_stream(records: DataFrame, window: str = "10 seconds", delay: str = "10 seconds") -> DataFrame:
     """Mean, last price and last time per symbol and window of a record stream.
 
-    Copies of a record are dropped before averaging. The event time is part of the
-    de-duplication key, so that state is evicted by the same watermark.
+    Copies of a record are dropped before averaging. The window is part of the
+    de-duplication key, so a tick counts as late only once its window has closed, and
+    the same watermark evicts the state.
     """
-    ticks = watermarked_ticks(records, delay).dropDuplicates(["partition", "offset", "ts"])
-    return window_average(ticks, window)
+    ticks = watermarked_ticks(records, delay).withColumn("window", F.window("ts", window))
+    # A stream has one event-time column; from here on that is the window, and ``ts`` is a plain time.
+    ticks = ticks.withColumn("ts", F.timestamp_micros(F.unix_micros("ts")))
+    return window_average(ticks.dropDuplicates(["partition", "offset", "window"]), F.col("window"))
 
 
 def as_messages(results: DataFrame) -> DataFrame:
