@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tickwright.llm.anchors import window_hashes, window_runs
-from tickwright.llm.text import WordHashes, as_bytes
+from tickwright.llm.text import WordHashes, as_bytes, mixed
 
-_RUN = "doc long, anchor long, digest long, lo int, hi int"
+_RUN = "doc long, anchor long, digest long, known boolean, lo int, hi int"
 _PIECE = "anchor long, doc long, lo int, windows int, open boolean, piece binary"
 _SPAN = "doc long, lo int, hi int"
 
@@ -88,9 +88,14 @@ def _runs(unit: Unit):
                 if len(lo):
                     raw, size = symbols.tobytes(), symbols.itemsize
                     digests = [xxhash.xxh3_64_intdigest(raw[a * size : b * size]) for a, b in zip(lo.tolist(), (hi + unit.window - 1).tolist(), strict=True)]
-                    rows.append((np.full(len(lo), doc), anchor.view(np.int64), np.array(digests, np.uint64).view(np.int64), lo.astype(np.int32), hi.astype(np.int32)))
+                    digest = np.array(digests, np.uint64)
+                    # Of runs that a text itself repeats, one stands for all in its group; the rest are settled and go anywhere.
+                    _, first, which, times = np.unique(digest, return_index=True, return_inverse=True, return_counts=True)
+                    again = first[which] != np.arange(len(digest))
+                    anchor = np.where(again, mixed(digest + lo.astype(np.uint64) + np.uint64(doc & 0xFFFFFFFF)), anchor)
+                    rows.append((np.full(len(lo), doc), anchor.view(np.int64), digest.view(np.int64), times[which] > 1, lo.astype(np.int32), hi.astype(np.int32)))
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows, strict=True)], names=["doc", "anchor", "digest", "lo", "hi"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows, strict=True)], names=["doc", "anchor", "digest", "known", "lo", "hi"])
 
     return runs
 
@@ -179,10 +184,10 @@ def repeated_windows(texts: DataFrame, unit: Unit, search: Search, block: int =
     same, anchor = Window.partitionBy("anchor", "digest"), Window.partitionBy("anchor")
     marked = runs.withColumns({"copies": F.count("*").over(same), "nth": F.row_number().over(same.orderBy("doc", "lo"))})
     marked = marked.withColumn("kinds", F.sum((F.col("nth") == 1).cast("long")).over(anchor))
-    whole = marked.where("copies > 1").select("doc", "lo", "hi")
+    whole = marked.where("copies > 1 or known").select("doc", "lo", "hi")
 
     different = marked.where("kinds > 1 and nth = 1")
-    place = F.struct("lo", "hi", "anchor", (F.col("copies") == 1).alias("open"))
+    place = F.struct("lo", "hi", "anchor", ((F.col("copies") == 1) & ~F.col("known")).alias("open"))
 
     def pieces(chosen: DataFrame) -> DataFrame:
         return texts.join(chosen.groupBy("doc").agg(F.collect_list(place).alias("places")), "doc", "left").select("doc", "text", "places").mapInArrow(_cut_pieces(unit), _PIECE)
