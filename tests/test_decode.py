@@ -39,6 +39,35 @@ def test_decode_fields_and_corrupt_flags(spark):
     assert out[10].ts is not None and out[10].valid is False
 
 
+def test_wrongly_typed_fields_are_null_and_corrupt(spark):
+    # Made-up payloads, each with one field of a wrong type or something after the object.
+    good = '{"symbol":"A","price":1.5,"timestamp":"2025-02-27T10:00:00"}'
+    out = _decode(
+        spark,
+        [
+            '{"symbol":7,"price":1.5,"timestamp":"2025-02-27T10:00:00"}',
+            '{"symbol":{"a":1},"price":1.5,"timestamp":"2025-02-27T10:00:00"}',
+            '{"symbol":"A","price":1.5,"timestamp":20250227}',
+            '{"symbol":"A","price":"NaN","timestamp":"2025-02-27T10:00:00"}',
+            good + " junk",
+            good + good,
+            '{"symbol":null,"price":1.5,"timestamp":null}',
+            '{"symbol":"{A}","price":1.5,"timestamp":"2025-02-27T10:00:00","more":{"x":[1]}}',
+        ],
+    )
+    assert [(out[i].symbol, out[i].price, out[i].timestamp is None) for i in range(6)] == [
+        (None, 1.5, False),
+        (None, 1.5, False),
+        ("A", 1.5, True),
+        ("A", None, False),
+        (None, None, True),
+        (None, None, True),
+    ]
+    assert all(out[i].corrupt and not out[i].valid for i in range(6))
+    assert (out[6].symbol, out[6].corrupt, out[6].valid) == (None, False, False)
+    assert (out[7].symbol, out[7].corrupt, out[7].valid) == ("{A}", False, True)
+
+
 def test_event_time_forms(spark):
     texts = ["2025-02-27T10:00:00", "2025-02-27T10:00:00.123456", "x", "2025-02-27", "2025-02-27T10:00:00.1234567"]
     vals = [f'{{"symbol":"A","price":1,"timestamp":"{t}"}}' for t in texts]

@@ -65,3 +65,11 @@ def test_first_messages_never_shuffles_payloads_by_hash(spark, root):
     p = plan(feed.first_messages(spark, root))
     assert "TakeOrderedAndProject" in p
     assert not re.search(r"Exchange hashpartitioning\([^)]*value", p)
+
+
+def test_scans_per_symbol_read_the_feed_once(spark, root):
+    for job in (ticks.rolling_average, ticks.late_ticks, ticks.keyed_counter_strategy):
+        df = job(spark, root)
+        df.collect()
+        final = plan(df).split("== Initial Plan ==")[0]
+        assert final.count("FileScan") == 1, job.__name__

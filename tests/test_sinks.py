@@ -7,7 +7,7 @@ from conftest import records_df, tick_json
 from tickwright.operators.decode import valid_ticks
 from tickwright.operators.encode import encode_messages
 from tickwright.plans.feed import write_tick_history
-from tickwright.sources.sinks import append_new, write_messages
+from tickwright.sources.sinks import append_new, read_latest, write_messages, write_version
 
 
 def test_tick_history_load_is_idempotent(spark, tmp_path):
@@ -60,6 +60,24 @@ def test_price_book_refresh_is_idempotent(spark):
     assert sorted(once.collect()) == sorted(twice.collect())
 
 
+def test_price_book_is_refreshed_as_a_new_version(spark, tmp_path):
+    from conftest import at
+
+    from tickwright.operators.prices import refresh_price_book
+
+    path = str(tmp_path / "book")
+    book = spark.createDataFrame([("A", 10.0, at(0).replace(tzinfo=None))], "symbol string, start_price double, updated_at timestamp")
+    first = write_version(book, path)
+    ticks = valid_ticks(records_df(spark, [(0, 0, 0.0, tick_json("A", 11.0, 1))]))
+    for _ in range(2):
+        write_version(refresh_price_book(read_latest(spark, path), ticks), path)
+        assert [(r.symbol, r.start_price) for r in read_latest(spark, path).collect()] == [("A", 11.0)]
+    assert spark.read.parquet(first).first().start_price == 10.0
+    (tmp_path / "book" / "v4" / "_temporary").mkdir(parents=True)  # as a failed write leaves it
+    assert read_latest(spark, path).count() == 1
+    assert write_version(book, path).endswith("v5")
+
+
 def test_message_sink_arguments(spark, tmp_path):
     import pytest
 

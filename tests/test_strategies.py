@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import pytest
 from conftest import tick_records
 
 from tickwright.operators.decode import valid_ticks
@@ -10,6 +11,7 @@ from tickwright.operators.strategies import (
     counter_strategy,
     run_strategies,
     strategy_counts,
+    write_strategies,
 )
 from tickwright.operators.windows import detect_momentum
 
@@ -44,3 +46,14 @@ def test_fanout_each_strategy_sees_every_tick(spark):
     )
     got = {r.strategy: (r.input_rows, r.output_rows) for r in strategy_counts(t, results).collect()}
     assert got == {"sma": (8, 8), "momentum": (8, 2), "big": (8, 2)}
+
+
+def test_a_failing_strategy_leaves_the_others_written(spark, tmp_path):
+    t = valid_ticks(tick_records(spark, F1))
+    strategies = {
+        "broken": lambda x: apply_strategy(x, lambda r: {"offset": 1 // 0}, "offset long"),
+        "sma": lambda x: rolling_average(x, 3),
+    }
+    with pytest.raises(RuntimeError, match="broken"):
+        write_strategies(run_strategies(t, strategies), str(tmp_path))
+    assert spark.read.parquet(str(tmp_path / "sma")).count() == 8

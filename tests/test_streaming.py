@@ -208,12 +208,13 @@ def test_bounded_intake(spark, tmp_path):
 
 
 def test_strategies_run_as_separate_named_queries(spark, tmp_path):
-    from tickwright.streaming.fanout import input_rows, start_strategies, wait_all
+    from tickwright.streaming.fanout import InputRows, start_strategies, wait_all
     from tickwright.streaming.progress import record_progress
 
     feed = str(tmp_path / "feed")
     write_files(feed, tick_files([F1[:3], F1[3:]]))
-    recorder = record_progress(spark)
+    recorder, read = record_progress(spark), InputRows()
+    spark.streams.addListener(read)
     ticks = windows.watermarked_ticks(read_records_stream(spark, feed, max_files_per_trigger=1))
     qs = start_strategies(
         ticks,
@@ -224,7 +225,8 @@ def test_strategies_run_as_separate_named_queries(spark, tmp_path):
     wait_all(qs)
     recorder.wait_for(qs.values())
     spark.streams.removeListener(recorder)
-    assert {name: input_rows(q) for name, q in qs.items()} == {"momentum": 8, "avg": 8}
+    assert {name: read.of(q) for name, q in qs.items()} == {"momentum": 8, "avg": 8}
+    spark.streams.removeListener(read)
     assert {q.name for q in qs.values()} == {"momentum", "avg"}
     from tickwright.operators.progress import progress_table
 
@@ -289,3 +291,22 @@ def test_first_n_of_a_stream(spark, tmp_path):
     target = StreamTarget(str(tmp_path / "out"), str(tmp_path / "ckpt"))
     run_to_folder(take_first(read_records_stream(spark, feed, max_files_per_trigger=1), 5, ["timestamp"]), target)
     assert read_records(spark, target.output).count() == 5
+
+
+def test_rows_read_are_counted_over_more_batches_than_a_query_remembers(spark, tmp_path):
+    from tickwright.streaming.fanout import InputRows, start_strategies, wait_all
+
+    feed = str(tmp_path / "feed")
+    write_files(feed, tick_files([[t] for t in F1]))
+    read = InputRows()
+    spark.streams.addListener(read)
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
+    try:
+        records = read_records_stream(spark, feed, max_files_per_trigger=1)
+        queries = start_strategies(records, {"all": lambda r: r.select("offset")}, str(tmp_path / "out"), available_now=True)
+        wait_all(queries)
+        assert len(queries["all"].recentProgress) <= 2
+        assert read.of(queries["all"]) == len(F1)
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+        spark.streams.removeListener(read)

@@ -25,6 +25,16 @@ def payload_text(value: str = "value") -> Column:
     return F.col(value).cast("string")
 
 
+def _text_field(field: str) -> Column:
+    """The text of a JSON string; null for every other type."""
+    return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(F.col(field), "$", "string"))
+
+
+def _not_text(field: str) -> Column:
+    """True when a field is present and neither a JSON string nor null."""
+    return F.coalesce(~F.schema_of_variant(field).isin("STRING", "VOID"), F.lit(False))
+
+
 def parse_records(records: DataFrame, value: str = "value") -> DataFrame:
     """Add the decoded tick fields to every record.
 
@@ -32,26 +42,36 @@ def parse_records(records: DataFrame, value: str = "value") -> DataFrame:
     ``ts_text`` (the JSON timestamp text), ``ts``, ``corrupt`` and ``valid``; the
     record columns stay.
     """
-    parsed = F.from_json(payload_text(value), TICK_PAYLOAD_CHECKED, _JSON_OPTIONS)
+    text = payload_text(value)
+    # Spark's reader stops at the end of the first object. With no braces inside, nothing can follow that object.
+    whole = F.when(text.rlike(r"^\s*\{[^{}]*\}\s*$"), F.lit(True)).otherwise(is_json_object(text))
+    parsed = F.when(whole, F.from_json(text, TICK_PAYLOAD_CHECKED, _JSON_OPTIONS))
     # Exploding a one-element array parses each payload exactly once: filters on the
     # decoded fields cannot be pushed below the generator, where the optimizer would
     # otherwise inline the parse into every predicate.
     df = records.select("*", F.explode(F.array(parsed)).alias("_p"))
     if "timestamp" in records.columns:
         df = df.withColumn("arrival", F.col("timestamp"))
+    # The reader takes the texts "NaN" and "Infinity" for numbers; only as texts can they be extracted again.
+    special = F.isnan("_p.price") | (F.abs("_p.price") == float("inf"))
+    text_price = F.when(special, F.get_json_object(text, "$.price").isNotNull()).otherwise(F.lit(False))
     df = df.withColumns(
         {
-            "symbol": F.col("_p.symbol"),
-            "price": F.col("_p.price"),
+            "symbol": _text_field("_p.symbol"),
+            "price": F.when(~text_price, F.col("_p.price")),
             "volume": F.col("_p.volume"),
-            "ts_text": F.col("_p.timestamp"),
+            "ts_text": _text_field("_p.timestamp"),
         }
     )
     df = df.withColumns(
         {
             "ts": parse_local_time(F.col("ts_text")),
             "corrupt": F.when(F.col(value).isNull(), F.lit(False)).otherwise(
-                F.col("_p").isNull() | F.col(f"_p.{CORRUPT_FIELD}").isNotNull()
+                F.col("_p").isNull()
+                | F.col(f"_p.{CORRUPT_FIELD}").isNotNull()
+                | text_price
+                | _not_text("_p.symbol")
+                | _not_text("_p.timestamp")
             ),
         }
     )
@@ -113,13 +133,17 @@ def with_quote_fields(ticks: DataFrame, value: str = "value") -> DataFrame:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when ``text`` is a well-formed JSON object.
+    """True when ``text`` is a well-formed JSON object and nothing else.
 
     The variant parser rejects the bare ``NaN`` and ``Infinity`` numbers that the
-    tick decoder accepts, so those tokens are neutralised first.
+    tick decoder accepts, so those tokens are neutralised first. It also ignores what
+    follows the first value, so the text is read as the first of exactly two array elements.
     """
     cleaned = F.regexp_replace(text, r"(:\s*)-?(NaN|Infinity)", "$10")
-    return F.coalesce(F.schema_of_variant(F.try_parse_json(cleaned)).startswith("OBJECT"), F.lit(False))
+    pair = F.try_parse_json(F.concat(F.lit("["), cleaned, F.lit(",0]")))
+    first, third = (F.try_variant_get(pair, place, "variant") for place in ("$[0]", "$[2]"))
+    alone = (F.try_variant_get(pair, "$[1]", "int") == 0) & third.isNull()
+    return F.coalesce(alone & F.schema_of_variant(first).startswith("OBJECT"), F.lit(False))
 
 
 # Quarantine reasons, in the order they are tested.

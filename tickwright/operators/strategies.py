@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwright.schemas import TICK_ORDER
+from tickwright.sources.sinks import write_table
 
 RecordFn = Callable[[dict], dict | None]
 KeyedFn = Callable[[object, dict], tuple[object, dict | None]]
@@ -95,6 +96,22 @@ def run_strategies(ticks: DataFrame, strategies: Mapping[str, Callable[[DataFram
     return {name: transform(ticks) for name, transform in strategies.items()}
 
 
+def write_strategies(results: Mapping[str, DataFrame], root: str) -> None:
+    """Write each strategy's result as its own new table, ``<root>/<name>``.
+
+    A strategy that fails does not keep the others from being written; the failures are
+    raised together at the end.
+    """
+    errors = []
+    for name, result in results.items():
+        try:
+            write_table(result, f"{root}/{name}")
+        except Exception as e:  # user code may raise anything
+            errors.append(f"{name}: {e}")
+    if errors:
+        raise RuntimeError("; ".join(errors))
+
+
 def strategy_counts(ticks: DataFrame, results: Mapping[str, DataFrame]) -> DataFrame:
     """One row per strategy: ticks it saw and rows it produced."""
     zero = F.lit(0).cast("long")

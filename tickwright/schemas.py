@@ -29,7 +29,11 @@ TICK_PAYLOAD = T.StructType(
     ]
 )
 
-TICK_PAYLOAD_CHECKED = T.StructType(TICK_PAYLOAD.fields + [T.StructField(CORRUPT_FIELD, T.StringType())])
+# Text fields are read as variants, which keep the JSON type: Spark would turn a number or an object into text.
+TICK_PAYLOAD_CHECKED = T.StructType(
+    [T.StructField(f.name, T.VariantType()) if f.dataType == T.StringType() else f for f in TICK_PAYLOAD.fields]
+    + [T.StructField(CORRUPT_FIELD, T.StringType())]
+)
 
 # Optional quote fields some producers add.
 QUOTE_PAYLOAD = T.StructType([T.StructField("bid", T.DoubleType()), T.StructField("ask", T.DoubleType())])

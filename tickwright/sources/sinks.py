@@ -68,6 +68,35 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), mo
     w.parquet(path)
 
 
+def _versions(spark, root: str) -> list[int]:
+    """Numbers of all version folders under ``root``, finished or not, in order."""
+    if not path_exists(spark, root):
+        return []
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(p)
+    names = [f.getPath().getName() for f in found]
+    return sorted(int(n[1:]) for n in names if n[:1] == "v" and n[1:].isdigit())
+
+
+def write_version(df: DataFrame, root: str) -> str:
+    """Write ``df`` as the next version of the table at ``root`` and return its folder.
+
+    Earlier versions stay as they are, so ``df`` may be derived from the latest one. Readers
+    see the new version only once it is complete. One writer at a time.
+    """
+    path = f"{root}/v{max(_versions(df.sparkSession, root), default=0) + 1}"
+    write_table(df, path)
+    return path
+
+
+def read_latest(spark, root: str) -> DataFrame:
+    """The latest complete version of the table at ``root``."""
+    for n in reversed(_versions(spark, root)):
+        if path_exists(spark, f"{root}/v{n}/_SUCCESS"):
+            return spark.read.parquet(f"{root}/v{n}")
+    raise FileNotFoundError(f"no complete version under {root}")
+
+
 def append_new(df: DataFrame, path: str, key: tuple[str, ...], partition_by: tuple[str, ...] = ()) -> None:
     """Append the rows of ``df`` whose ``key`` is not in the table at ``path`` yet.
 
