@@ -92,14 +92,16 @@ def near_copy_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     """
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"))
-    rows = texts.select("doc", shingle_summary(F.col("text")).alias("s")).select("doc", "s.*").checkpoint()
+    summaries = texts.select("doc", shingle_summary(F.col("text")).alias("s")).select("doc", "s.*")
+    rows = summaries.select("doc", "n", "digest").checkpoint()
 
     # Members of n that a similar set may lack, and the sets that have no more of them than that.
     may_lack = F.floor(F.col("n") * (100 - percent) / 100)
-    alone = rows.select("doc", F.explode("tested").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("docs"), F.min("doc").alias("doc"))
-    alone = alone.where("docs = 1").groupBy("doc").agg(F.count("*").alias("alone"))
+    # The tested shingles are worked out anew here, which takes less than storing them would.
+    owned = summaries.select(F.xxhash64("digest").alias("set"), F.explode("tested").alias("shingle"))
+    alone = owned.groupBy("shingle").agg(F.min("set").alias("set"), F.max("set").alias("last")).where("set = last").groupBy("set").agg(F.count("*").alias("alone"))
     first = rows.where("n > 0").groupBy("digest").agg(F.min("doc").alias("doc"), F.first("n").alias("n")).checkpoint()
-    open_sets = first.join(alone, "doc", "left").where(F.coalesce("alone", F.lit(0)) <= may_lack).select("doc").checkpoint()
+    open_sets = first.join(alone, F.xxhash64("digest") == F.col("set"), "left").where(F.coalesce("alone", F.lit(0)) <= may_lack).select("doc").checkpoint()
     open_sets = F.broadcast(open_sets) if open_sets.count() <= broadcast_ids else open_sets
     sets = texts.join(open_sets, "doc", "left_semi").dropDuplicates(["doc"]).select("doc", shingle_set(F.col("text")).alias("all")).checkpoint()
 
@@ -122,13 +124,15 @@ def near_copy_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     pairs = members.join(to_hub, "grp").where("doc != b").select(F.col("doc").alias("a"), "b")
     near = _linked(pairs, listed, percent).checkpoint()
 
-    # Then all groups that are not connected yet and whose sizes still allow enough in common.
+    # Then all groups that are not connected yet and whose sizes still allow enough in common. The first
+    # member that two sets share has none before it in common, so ``before`` counts these with those alone.
     joined = connected_components(near)
     split = listed.join(joined, listed["doc"] == joined["node"], "left").withColumn("part", F.coalesce("component", "doc"))
     split = split.select("doc", "n", "alone", "prefix", "part", F.xxhash64("grp", "part").alias("grp")).checkpoint()
-    lists = split.dropDuplicates(["grp"]).select("grp", "n", "alone", "part", F.explode("prefix").alias("shingle"))
+    lists = split.dropDuplicates(["grp"]).select("grp", "n", "alone", "part", F.posexplode("prefix").alias("place", "shingle"))
+    lists = lists.select("grp", "n", "part", "shingle", (F.col("alone") + F.col("place")).alias("before"))
     x, y = lists.alias("x"), lists.alias("y")
-    possible = (F.col("x.part") < F.col("y.part")) & _possible("x.n", "x.alone", "y.n", "y.alone", percent)
+    possible = (F.col("x.part") < F.col("y.part")) & _possible("x.n", "x.before", "y.n", "y.before", percent)
     grouped = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & possible).select(F.col("x.grp").alias("g"), F.col("y.grp").alias("h")).distinct()
     members = split.select(F.col("grp").alias("g"), F.col("doc").alias("a"))
     others = split.select(F.col("grp").alias("h"), F.col("doc").alias("b"))
