@@ -47,6 +47,14 @@ def test_history_load_without_bad_records_can_run_again(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "ticks")).count() == 2
 
 
+def test_message_sent_again_in_a_later_load_is_stored_once(spark, tmp_path):
+    first, second = tick_json("A", 10.0, 1), tick_json("A", 20.0, 2)
+    for load in ([(0, 0, 1.0, first)], [(1, 7, 90.0, first), (1, 8, 91.0, second)]):
+        write_tick_history(records_df(spark, load), str(tmp_path / "ticks"), str(tmp_path / "bad"))
+    stored = spark.read.parquet(str(tmp_path / "ticks")).orderBy("ts").collect()
+    assert [(r["partition"], r["offset"], r["price"]) for r in stored] == [(0, 0, 10.0), (1, 8, 20.0)]
+
+
 def test_huge_price_has_no_cents(spark):
     rows = spark.createDataFrame([(1e300,), (1.25,)], "price double").select(to_cents(F.col("price")).alias("c")).collect()
     assert [r["c"] for r in rows] == [None, 125]

@@ -43,17 +43,18 @@ def quarantine_bad_records(spark: SparkSession, root: str) -> DataFrame:
     return decode.quarantine(tables.tick_feed(spark, root))
 
 
-def tick_history(recs: DataFrame) -> DataFrame:
+def tick_history(recs: DataFrame, with_digest: bool = False) -> DataFrame:
     """Typed tick history: valid ticks, a payload sent more than once kept at its first arrival.
 
     Ticks that share symbol and time but differ in payload are all kept. The copies
-    are grouped by payload digest with a partial aggregation.
+    are grouped by payload digest with a partial aggregation; ``with_digest`` adds it
+    as ``payload_digest``.
     """
     parsed = decode.with_quote_fields(decode.parse_records(recs).filter(F.col("valid")))
     o = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
     row = F.struct("symbol", "ts", "price", "volume", "bid", "ask", *RECORD_KEY, "arrival")
     first = parsed.groupBy(audit.payload_digest().alias("_d")).agg(F.min_by(row, o).alias("_r"))
-    return first.select("_r.*")
+    return first.select("_r.*", *([F.col("_d").alias("payload_digest")] if with_digest else []))
 
 
 def ingest_tick_history(spark: SparkSession, root: str) -> DataFrame:
@@ -64,11 +65,12 @@ def ingest_tick_history(spark: SparkSession, root: str) -> DataFrame:
 def write_tick_history(recs: DataFrame, tick_path: str, quarantine_path: str) -> None:
     """Load the topic into a tick table partitioned by event date, and its bad records into a quarantine.
 
-    Both loads append only records whose (partition, offset) the table lacks, so a
-    rerun on the same input, or a restart after a stop, adds no duplicates.
+    Ticks are appended only if the table lacks their payload, bad records only if it lacks
+    their (partition, offset). A rerun on the same input, a restart after a stop, or a
+    message sent again in a later load therefore adds no duplicates.
     """
-    history = tick_history(recs).withColumn("day", utc_day(F.col("ts")))
-    append_new(history, tick_path, RECORD_KEY, partition_by=("day",))
+    history = tick_history(recs, with_digest=True).withColumn("day", utc_day(F.col("ts")))
+    append_new(history, tick_path, ("payload_digest",), partition_by=("day",))
     append_new(decode.quarantine(recs), quarantine_path, RECORD_KEY, partition_by=("reason",))
 
 
