@@ -41,6 +41,8 @@ def root(spark, tmp_path_factory):
         (ticks.late_ticks_by_partition, "partition ticks late max_lag_seconds", [(0, 4, 0, None), (1, 2, 1, 30.0)]),
         (ticks.lateness_by_hour, "ticks late max_lag_seconds", [(6, 1, 30.0)]),
         (feed.daily_tick_coverage, "symbol ticks distinct_payloads", [("A", 3, 3), ("B", 3, 3)]),
+        (feed.feed_audit_by_partition, "partition messages duplicates max_offset rate", [(0, 4, 0, 3, 4 / 69), (1, 2, 0, 1, 2 / 31)]),
+        (feed.feed_audit_by_symbol, "symbol messages unique_messages rate", [("A", 3, 3, 3 / 69), ("B", 3, 3, 3 / 51)]),
         (feed.event_topic_audit, "messages unique_messages duplicates", [(1, 1, 0)]),
     ],
 )
