@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from conftest import at, records_df, tick_json
 
+from tickwright.operators.metrics import daily_processor_stats
 from tickwright.plans import feed, ticks
 
 # Made-up feed: partition, offset, arrival second, symbol, price, event second, volume. The last tick is 30 s late.
@@ -53,3 +54,11 @@ def test_worked_example(spark, root, job, columns, expected):
     assert len(got) == len(expected)
     for have, want in zip(got, expected, strict=True):
         assert have == pytest.approx(want)
+
+
+def test_daily_processor_stats(spark):
+    # Made-up runs: two on the first day, one on the next, which never processed a message.
+    runs = [("loop_sma", at(0), 100, 0.5, 10.0), ("loop_sma", at(3600), 300, 1.0, 30.0), ("loop_sma", at(90_000), 0, 0.0, None)]
+    summary = spark.createDataFrame(runs, "processor string, start_time timestamp, total_messages long, capture_rate double, avg_throughput double")
+    got = [tuple(r)[2:] for r in daily_processor_stats(summary).orderBy("day").collect()]
+    assert got == [(2, 400, 0.75, 20.0), (1, 0, 0.0, None)]
