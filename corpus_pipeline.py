@@ -15,7 +15,7 @@ from tickwright.sources.tables import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that fail the quality rules or, if doubtful, come from a bad host."""
+    """Drop documents that fail the quality rules, whose limits depend on the record of the host."""
     return quality.judge_documents(docs).where("kept").select(docs.columns)
 
 

@@ -3,7 +3,8 @@
 Every document is measured and held against fixed rules. The failures are then counted by
 host, and each host's failure rate is shrunk towards the rate of all hosts by a beta prior
 fitted to the hosts themselves, so that a host with few documents is not judged on chance.
-Doubtful documents stay unless their host is known for bad pages.
+A document's own measures decide together with that rate: the limits are tighter on hosts
+known for bad pages and wider on good ones.
 """
 
 from __future__ import annotations
@@ -53,8 +54,8 @@ def text_measures(text: Column) -> Column:
     return measures(text)
 
 
-def host_verdicts(judged: DataFrame, host: str, failed: str, bad_rate: float = 0.5) -> DataFrame:
-    """One row per host: its documents, failures, shrunken failure rate, and whether that exceeds ``bad_rate``.
+def host_rates(judged: DataFrame, host: str, failed: str) -> DataFrame:
+    """One row per host: its documents, failures, shrunken failure rate, and ``host_odds``, that rate's odds over those of all documents.
 
     The prior's mean is the failure rate of all documents; its strength follows from how far
     host rates scatter beyond chance (method of moments). Without such scatter, or with one
@@ -73,19 +74,22 @@ def host_verdicts(judged: DataFrame, host: str, failed: str, bad_rate: float = 0
     strength = min(spread / between - 1, 1e6) if between > 0 else 1e6
     strength = max(strength, 1.0)
     shrunk = (F.col("host_failed") + F.lit(mean * strength)) / (F.col("host_docs") + F.lit(strength))
-    return hosts.withColumn("host_rate", shrunk).withColumn("host_bad", shrunk > bad_rate)
+    odds = shrunk / (1 - shrunk) * ((1 - mean) / mean) if spread else F.lit(1.0)
+    return hosts.withColumn("host_rate", shrunk).withColumn("host_odds", odds)
 
 
 def judge_documents(
-    docs: DataFrame, text: str = "text", host: str = "source", min_words: int = 10, repeat_percent: int = 20
+    docs: DataFrame, text: str = "text", host: str = "source", min_words: int = 10, repeat_percent: int = 20, host_weight: float = 0.05
 ) -> DataFrame:
     """Add the measures, ``base_failed``, the host's rate and ``kept`` to each document.
 
     A document fails outright with fewer than ``min_words`` words or more than
-    ``repeat_percent`` % of them in repeated windows. It is doubtful when over 30 % of its
-    word characters are symbols, over half of its lines repeat, or words average over 25
-    characters. Doubtful documents go only if their host is bad. Null texts fail. Columns
-    of the same names are replaced; repeated rows are judged alike.
+    ``repeat_percent`` % of them in repeated windows. On an average host it also goes when over
+    30 % of its word characters are symbols, over half of its lines repeat, or words average
+    over 25 characters. Failures of either sort make up the host's rate, and its odds to the
+    power of ``host_weight`` tighten these three limits on worse hosts and widen them on better
+    ones: by a tenth or so where half of the documents fail, never so far that plain prose goes.
+    Null texts fail. Columns of the same names are replaced; repeated rows are judged alike.
     """
     m = {c: F.col(f"__measures.{c}") for c in _MEASURES}
     n = F.col("n_words")
@@ -96,15 +100,17 @@ def judge_documents(
         .withColumn("base_failed", (n < min_words) | (100 * F.col("n_repeat_words") > repeat_percent * n))
         .withColumn("__host", F.coalesce(F.col(host).cast("string"), F.lit("")))
     )
-    doubtful = (
-        (F.col("n_symbols") > 0.3 * F.col("word_chars")) | (F.col("word_chars") > 25 * n)
-        | (F.col("n_dup_lines") > 0.5 * F.size(F.split(F.coalesce(F.col(text), F.lit("")), "\n")))
+    strain = F.greatest(
+        F.col("n_symbols") / (0.3 * F.greatest("word_chars", F.lit(1))),
+        F.col("word_chars") / (25 * F.greatest(n, F.lit(1))),
+        F.col("n_dup_lines") / (0.5 * F.size(F.split(F.coalesce(F.col(text), F.lit("")), "\n"))),
     )
-    judged = judged.withColumn("__doubtful", doubtful)  # before the join, so that it need not carry texts
-    hosts = host_verdicts(judged, "__host", "base_failed").select("__host", "host_rate", "host_bad")
+    judged = judged.withColumn("__strain", strain)  # before the join, so that it need not carry texts
+    failed = judged.withColumn("__failed", F.col("base_failed") | (F.col("__strain") > 1))
+    hosts = host_rates(failed, "__host", "__failed").select("__host", "host_rate", "host_odds")
     return (
-        judged.drop("host_rate", "host_bad")
+        judged.drop("host_rate", "host_odds")
         .join(hosts, "__host", "left")
-        .withColumn("kept", ~F.col("base_failed") & ~(F.col("__doubtful") & F.coalesce("host_bad", F.lit(False))))
-        .drop("__host", "__doubtful", "host_bad")
+        .withColumn("kept", ~F.col("base_failed") & (F.col("__strain") * F.pow("host_odds", F.lit(host_weight)) <= 1))
+        .drop("__host", "__strain", "host_odds")
     )
