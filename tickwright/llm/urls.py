@@ -2,7 +2,8 @@
 
 Each rule is a pattern over host and path. It is listed under the rarest of the tokens that
 every matching URL must contain; a URL looks up its own tokens and runs only the patterns
-listed there, so the cost of a URL does not grow with the number of rules.
+listed there, so the cost of a URL does not grow with the number of rules. Tokens are looked
+up without regard to case; whether case counts is up to the pattern.
 """
 
 from __future__ import annotations
@@ -34,10 +35,33 @@ class UrlRule:
         return cls(name, verdict, r"^([^/]*\.)?" + re.escape(name), name, site=True)
 
 
+def _word_rule(words: str, in_host: bool = False, unless_before: str = "", unless_after: str = "") -> UrlRule:
+    """A rule that blocks whole words in either case, anywhere or only in the host, except after or before certain others."""
+    start = r"(?i)^([^/]*[^0-9a-z/])?" if in_host else r"(?i)(^|[^0-9a-z])"
+    but_after = rf"(?<!(?:{unless_after})[._-])" if unless_after else ""
+    but_before = rf"(?![._-]?(?:{unless_before}))" if unless_before else ""
+    return UrlRule(words, "block", f"{start}{but_after}{'[._-]'.join(words.split())}{but_before}([^0-9a-z]|$)", f"/{words}/")
+
+
+#: Words that name unwanted content wherever they stand.
+_ANYWHERE = """porn porno pornos pornography pornstar pornstars pornhub xxx xxxvideos hentai milf milfs nsfw camgirl camgirls sexcam sexcams
+    sexchat sexvideo sexvideos sextube livesex gangbang creampie blowjob fetishcams warez keygen keygens serialz""".split()
+#: Words that an article may well have in its path, but that in a host's name say what the site is for.
+_IN_HOSTS = """sex sexy nude nudes erotic erotica escort escorts fetish casino casinos gambling gamble betting bet bets bookmaker bookmakers
+    sportsbook poker roulette blackjack baccarat jackpot jackpots lottery lotto viagra cialis levitra kamagra xanax tramadol phentermine
+    pills spam spammer spammers ads adserver adservers adserv adtrack adtracker adclick popunder popunders banners clickbait
+    linkfarm torrents cracked cracks phishing malware payday""".split()
+#: Words that are harmless alone; joined by a dot, a hyphen or an underscore, or written as one word.
+_PHRASES = """spam farm, link farm, cheap pills, diet pills, buy viagra, buy cialis, online pharmacy, no prescription, online casino, live casino,
+    casino bonus, free bets, free spins, sports betting, online poker, online slots, slot machines, free porn, free sex, live sex, sex cams,
+    sex chat, sex videos, sex toys, adult cams, adult chat, adult dating, adult videos, adult movies, nude pics, hot girls, payday loans,
+    payday loan, quick loans, fast cash, get rich, replica watches, fake passports, ad server, ad tracker, serial keys, cracked software"""
 #: Hosts and paths that name what a training corpus does not want, for URLs without a site rule.
-UNWANTED = tuple(
-    UrlRule(words, "block", rf"(^|[^0-9a-zA-Z]){'[._-]?'.join(words.split())}($|[^0-9a-zA-Z])".replace("[._-]?", "[._-]"), f"/{words}/")
-    for words in ("spam farm", "cheap pills", "online casino", "free porn", "payday loans", "adult cams")
+UNWANTED = (
+    *map(_word_rule, _ANYWHERE),
+    *(_word_rule(w, in_host=True, unless_after="anti|no|stop|against|non") for w in _IN_HOSTS),
+    _word_rule("adult", in_host=True, unless_after="young|older", unless_before="care|education|health|learn|literacy|protection|school|services|social"),
+    *(_word_rule(w) for phrase in _PHRASES.split(",") for w in (" ".join(phrase.split()), "".join(phrase.split()))),
 )
 
 
@@ -49,7 +73,7 @@ def url_parts(url: Column) -> tuple[Column, Column]:
 
 def _index(rules: DataFrame, urls: DataFrame) -> DataFrame:
     """Each rule with its rarest token over the given URLs; a rule without any token is listed under the empty one."""
-    tokens = F.regexp_extract_all("literal", F.lit(r"([0-9A-Za-z]+)(?=[^0-9A-Za-z])"), F.lit(1))
+    tokens = F.regexp_extract_all(ascii_lower(F.col("literal")), F.lit(r"([0-9A-Za-z]+)(?=[^0-9A-Za-z])"), F.lit(1))
     listed = rules.withColumn("token", F.explode(F.when(F.size(tokens) > 0, F.array_distinct(tokens)).otherwise(F.array(F.lit("")))))
     seen = urls.select(F.explode("tokens").alias("token")).join(F.broadcast(listed.select("token").distinct()), "token", "left_semi")
     frequency = seen.groupBy("token").agg(F.count("*").alias("urls"))
@@ -69,7 +93,7 @@ def filter_urls(pages: DataFrame, rules: list[UrlRule], url: str = "url") -> Dat
     split = pages.withColumn("__host", host).withColumn("path", path).withColumn("host", F.col("__host")).drop("__host", "rule", "verdict")
     places = split.select("host", "path").distinct()
     address = F.concat("host", "path")
-    tokens = F.array_distinct(F.concat(F.regexp_extract_all(address, F.lit("([0-9A-Za-z]+)"), F.lit(1)), F.array(F.lit(""))))
+    tokens = F.array_distinct(F.concat(F.regexp_extract_all(ascii_lower(address), F.lit("([0-9A-Za-z]+)"), F.lit(1)), F.array(F.lit(""))))
     addresses = places.select("host", "path", address.alias("address"), tokens.alias("tokens"))
     rows = [(r.name, r.verdict, r.pattern, r.literal, r.site, len(r.name)) for r in rules]
     index = _index(pages.sparkSession.createDataFrame(rows, _RULE_FIELDS), addresses)
