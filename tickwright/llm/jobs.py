@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.llm import bpe, decontaminate, language_model, near_copies, parsing, quality, secrets, site_quality, suffix_arrays, urls
+from tickwright.llm import bpe, decontaminate, language_model, merkle, middle, near_copies, parsing, quality, secrets, site_quality, suffix_arrays, urls, warc
+from tickwright.llm.text import ascii_lower
+from tickwright.session import fresh_path
 from tickwright.sources.tables import read_table
 
 #: Hosts and paths with a fixed verdict; the longest that fits a URL wins.
@@ -113,3 +115,46 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
 def document_classes(spark: SparkSession, root: str) -> DataFrame:
     """Each document's chance of being junk or toxic, given its text and where it comes from, and whether it stays."""
     return site_quality.classify_documents(_documents(spark, root, "source", "lang"), read_table(spark, root, "labels"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Each page as it stands in WARC archives made of the table: size and digest of its payload, and the page that stores it."""
+    folder = fresh_path(spark, "archives")
+    warc.archive_pages(read_table(spark, root, "pages"), folder)
+
+    def page(uri: str) -> Column:
+        return F.regexp_extract(uri, "^urn:page:(-?[0-9]+)$", 1).cast("long")
+
+    records = warc.read_warc(spark, folder)
+    stored = F.col("record_type") == "response"
+    return records.where(F.col("record_type").isin("response", "revisit")).select(
+        page("record_id").alias("page_id"),
+        "payload_bytes",
+        F.when(stored, F.sha1("payload")).otherwise(F.col("payload_digest")).alias("payload_digest"),
+        "record_type",
+        F.when(~stored, page("refers_to")).alias("refers_to"),
+    )
+
+
+def middle_filling_texts(spark: SparkSession, root: str) -> DataFrame:
+    """How each document is cut and reordered for learning to fill gaps, with digests of the new and of the restored text."""
+    made = middle.fill_in_middle(_documents(spark, root))
+    restored = middle.restore_text(F.col("output"), F.col("form"))
+    digests = [F.sha2(t.cast("binary"), 256).alias(name) for t, name in ((F.col("output"), "output_sha256"), (restored, "restored_sha256"))]
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def hashed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Place of each document in a hash tree over the table, and whether it still matches the root.
+
+    A fifth of the documents, chosen by id, are checked after their capital letters A-Z became small ones.
+    """
+    docs = read_table(spark, root, "documents").select("doc_id", "source", "lang", "n_chars", "text")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, merkle.hash_fields(*fields, ascii_lower(F.col("text"))))
+    tree = merkle.hash_tree(docs, merkle.hash_fields(*fields, F.col("text")), keep={"altered": altered})
+    checked = tree.withColumn("folded_root", merkle.fold_path(F.col("path"), F.coalesce("altered", "hash")))
+    return checked.select(
+        "doc_id", F.col("hash").alias("leaf"), "subroot", "root", merkle.path_hash(F.col("path")).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
