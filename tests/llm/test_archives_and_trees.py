@@ -53,6 +53,14 @@ def test_archived_pages(spark, tmp_path):
     assert len(got) == len(PAGES)
 
 
+def test_one_page_id_with_two_payloads(spark, tmp_path):
+    rows = [(1, "u", LONG), (1, "u", LONG + "other"), (2, "u", LONG), (None, "u", LONG)]
+    got = jobs.archived_pages(spark, saved(pages_df(spark, rows), tmp_path, "pages")).collect()
+    kinds = sorted((str(r.page_id), r.payload_bytes, r.record_type, r.refers_to) for r in got)
+    size = len(LONG.encode())
+    assert kinds == [("1", size, "revisit", 2), ("1", size + 5, "response", None), ("2", size, "response", None), ("None", size, "response", None)]
+
+
 def test_archived_pages_of_an_empty_table(spark, tmp_path):
     assert jobs.archived_pages(spark, saved(pages_df(spark, []), tmp_path, "pages")).collect() == []
 

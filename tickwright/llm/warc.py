@@ -358,43 +358,42 @@ def read_warc(spark: SparkSession, path: str, columns: str = WARC_SCHEMA) -> Dat
     return spark.read.format("warc").schema(columns).option("tasks", str(spark.sparkContext.defaultParallelism)).load(path)
 
 
-def find_revisits(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
-    """Pages whose payload a page with a larger id holds as well: page_id and refers_to, the largest such id.
+def _find_revisits(pages: DataFrame, least_bytes: int) -> DataFrame:
+    """Pages whose payload a page with a larger id holds as well: page_id, digest (SHA-1) and refers_to, the largest such id.
 
     Payloads under ``least_bytes`` are never revisits. Ids are counted in 64 groups, and a digest is joined back
     once for each group in which it occurs, so that a payload that a third of all pages share is no hot key.
     """
-    payload = F.coalesce("html", F.lit(""))
     group = F.pmod("page_id", F.lit(64)).cast("int")
-    digests = pages.where(F.octet_length(payload) >= least_bytes).select("page_id", F.unhex(F.sha1(payload.cast("binary"))).alias("digest"), group.alias("part"))
+    digests = pages.where(F.octet_length("html") >= least_bytes).select("page_id", "digest", group.alias("part"))
     shared = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("first"), F.expr("bit_or(shiftleft(1L, part))").alias("parts"))
     bits = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda k: F.getbit("parts", k) == 1)
     shared = shared.where("first < refers_to").select("digest", "refers_to", F.explode(bits).alias("part"))
-    return digests.join(shared, ["digest", "part"]).where("page_id < refers_to").select("page_id", "refers_to")
+    return digests.join(shared, ["digest", "part"]).where("page_id < refers_to").select("page_id", "digest", "refers_to")
 
 
 def archive_pages(pages: DataFrame, path: str, least_bytes: int = 1000) -> None:
     """Write each page (page_id, url, html) as a WARC record into the folder ``path``.
 
     Of pages that share a payload of ``least_bytes`` or more, the one with the largest id is stored; the others become
-    revisit records that refer to it. A null html is an empty payload, a null url leaves the header out. Rows with the
-    same id and payload are written one by one, as the same kind of record. Other columns are ignored.
+    revisit records that refer to it. A null html is an empty payload, a null url leaves the header out. Each of several
+    rows with the same id is written by its own payload. Other columns are ignored.
     """
     spark = pages.sparkSession
-    pages = pages.select("page_id", "url", "html")
+    payload = F.coalesce("html", F.lit("")).cast("binary")
+    pages = pages.select("page_id", "url", payload.alias("html"), F.unhex(F.sha1(payload)).alias("digest"))
     # As a stored table the revisits have a known size: Spark sends few to every task and shuffles the pages only if there are many.
     found = fresh_path(spark, "revisits")
-    find_revisits(pages, least_bytes).distinct().write.parquet(found)
-    payload = F.coalesce("html", F.lit("")).cast("binary")
+    _find_revisits(pages, least_bytes).distinct().write.parquet(found)
     revisit = F.col("refers_to").isNotNull()
-    records = pages.join(spark.read.parquet(found), "page_id", "left").select(
+    records = pages.join(spark.read.parquet(found), ["page_id", "digest"], "left").select(
         F.concat(F.lit("urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit(""))).alias("record_id"),
         F.when(revisit, "revisit").otherwise("response").alias("record_type"),
         F.col("url").alias("target_uri"),
         F.concat(F.lit("urn:page:"), F.col("refers_to").cast("string")).alias("refers_to"),
-        F.sha1(payload).alias("payload_digest"),
-        F.octet_length(payload).cast("long").alias("payload_bytes"),
-        F.when(~revisit, payload).alias("payload"),
+        F.lower(F.hex("digest")).alias("payload_digest"),
+        F.octet_length("html").cast("long").alias("payload_bytes"),
+        F.when(~revisit, F.col("html")).alias("payload"),
     )
     register_warc(spark)
     records.write.format("warc").mode("append").save(path)
