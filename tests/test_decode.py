@@ -53,6 +53,9 @@ def test_wrongly_typed_fields_are_null_and_corrupt(spark):
             good + good,
             '{"symbol":null,"price":1.5,"timestamp":null}',
             '{"symbol":"{A}","price":1.5,"timestamp":"2025-02-27T10:00:00","more":{"x":[1]}}',
+            '{"\\u0073ymbol" : 7,"price":1.5,"timestamp":"2025-02-27T10:00:00"}',
+            '{"symbol":"say \\"A\\"","price":1.5,"timestamp":"2025-02-27T10:00:00"}',
+            '{"symbol":"A\'s","price":1.5,"timestamp":  true}',
         ],
     )
     assert [(out[i].symbol, out[i].price, out[i].timestamp is None) for i in range(6)] == [
@@ -66,16 +69,19 @@ def test_wrongly_typed_fields_are_null_and_corrupt(spark):
     assert all(out[i].corrupt and not out[i].valid for i in range(6))
     assert (out[6].symbol, out[6].corrupt, out[6].valid) == (None, False, False)
     assert (out[7].symbol, out[7].corrupt, out[7].valid) == ("{A}", False, True)
+    assert (out[8].symbol, out[8].corrupt) == (None, True)
+    assert (out[9].symbol, out[9].corrupt, out[9].valid) == ('say "A"', False, True)
+    assert (out[10].symbol, out[10].timestamp, out[10].corrupt) == ("A's", None, True)
 
 
 def test_event_time_forms(spark):
-    texts = ["2025-02-27T10:00:00", "2025-02-27T10:00:00.123456", "x", "2025-02-27", "2025-02-27T10:00:00.1234567"]
+    texts = ["2025-02-27T10:00:00", "2025-02-27T10:00:00.123456", "x", "2025-02-27", "2025-02-27T10:00:00.1234567", "2025-02-27T10:00:00Z"]
     vals = [f'{{"symbol":"A","price":1,"timestamp":"{t}"}}' for t in texts]
     out = _decode(spark, vals)
     assert out[0].ts == at(36000).replace(tzinfo=None)
     assert out[1].ts == at(36000.123456).replace(tzinfo=None)
-    assert [out[i].ts for i in (2, 3, 4)] == [None, None, None]
-    assert not any(out[i].corrupt for i in range(5))
+    assert [out[i].ts for i in (2, 3, 4, 5)] == [None] * 4
+    assert not any(out[i].corrupt for i in range(6))
 
 
 def test_decoding_ignores_session_time_zone(spark):
@@ -127,7 +133,7 @@ def test_encode_round_trip(spark):
     ticks = valid_ticks(rec)
     msgs = encode_messages(ticks, keep=("partition", "offset"))
     values = {r.offset: (r.key, r.value) for r in msgs.collect()}
-    assert values[1][1] == '{"symbol":"B","price":0.1,"volume":null,"timestamp":"2025-02-27T00:00:02.000000Z"}'
+    assert values[1][1] == '{"symbol":"B","price":0.1,"volume":null,"timestamp":"2025-02-27T00:00:02.000000"}'
     back = msgs.selectExpr("partition", "offset", "CAST(value AS BINARY) AS value", "timestamp('2025-01-01') AS timestamp")
     again = {r.offset: (r.symbol, r.price, r.volume, r.ts) for r in valid_ticks(back).collect()}
     orig = {r.offset: (r.symbol, r.price, r.volume, r.ts) for r in ticks.collect()}

@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
-# ISO time with an optional fraction of up to six digits, e.g. 2026-03-04T09:30:00.123456,
-# and an optional Z (UTC) designator, the form encoded messages use.
-ISO_LOCAL_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?$"
+# ISO time with an optional fraction of up to six digits and no zone, e.g. 2026-03-04T09:30:00.123456
+ISO_LOCAL_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 
 _UNITS = {
     "microsecond": 1,
@@ -76,9 +75,8 @@ def seconds_between(later: Column, earlier: Column) -> Column:
 
 
 def parse_local_time(text: Column) -> Column:
-    """Parse ``yyyy-MM-ddTHH:mm:ss[.ffffff][Z]`` as a UTC timestamp; anything else gives null."""
-    utc = F.concat(F.regexp_replace(text, "Z$", ""), F.lit("Z"))
-    return F.when(text.rlike(ISO_LOCAL_TIME), utc.try_cast("timestamp"))
+    """Parse ``yyyy-MM-ddTHH:mm:ss[.ffffff]`` as a UTC timestamp; anything else gives null."""
+    return F.when(text.rlike(ISO_LOCAL_TIME), F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
 def parse_zoned_time(text: Column) -> Column:

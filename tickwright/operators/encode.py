@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Microsecond UTC times with a Z suffix, e.g. 2026-03-04T09:30:00.123456Z
-MESSAGE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
+# UTC times to the microsecond without a zone, as in the feed, e.g. 2026-03-04T09:30:00.123456
+MESSAGE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 JSON_WRITE_OPTIONS = {"timestampFormat": MESSAGE_TIME_FORMAT, "timeZone": "UTC", "ignoreNullFields": "false"}
 
