@@ -14,8 +14,8 @@ from tickwright.operators.strategies import counter_strategy
 from tickwright.plans.streams import EVENT_SCHEMA, QUOTE_SCHEMA, read_messages
 from tickwright.sources.replay import stage_replay
 from tickwright.sources.topic import read_records, read_records_stream
-from tickwright.streaming import batches, state, windows
-from tickwright.streaming.runner import StreamTarget, run_for_each_batch, run_to_folder
+from tickwright.streaming import batches, keys, state, windows
+from tickwright.streaming.runner import StreamTarget, rocksdb_state, run_for_each_batch, run_to_folder
 
 _SCHEMA = pa.schema(
     [
@@ -102,7 +102,8 @@ def test_moving_average_stream_carries_state_across_batches_and_restart(spark, t
 
     def run():
         ticks = state.stream_ticks(read_records_stream(spark, feed, max_files_per_trigger=1))
-        run_to_folder(state.moving_average_stream(ticks, 3), target)
+        with rocksdb_state(spark):
+            run_to_folder(state.moving_average_stream(ticks, 3), target)
 
     run()
     write_files(feed, files[2:], start=2)
@@ -127,27 +128,48 @@ def test_keyed_strategy_stream_counts_across_batches(spark, tmp_path):
 
 
 def _keyed(ts, off, arrival):
-    return (0, off, arrival, (f'{{"symbol": "A", "price": 1, "timestamp": "{ts}"}}' if ts else '{"symbol": "A"}').encode())
+    return (0, off, arrival, (f'{{"symbol": "A", "price": 1, "timestamp": "{ts}"}}' if ts is not None else '{"symbol": "A"}').encode())
 
 
-def test_first_sightings_survive_restart(spark, tmp_path):
+def test_seen_keys_and_totals_survive_restart(spark, tmp_path):
     feed = str(tmp_path / "feed")
     write_files(feed, [[_keyed("t1", 0, 0), _keyed("t2", 1, 1), _keyed("t1", 2, 2)], [_keyed("t3", 3, 3), _keyed(None, 4, 4)]])
+    sightings, totals = (StreamTarget(str(tmp_path / f"{n}-out"), str(tmp_path / f"{n}-ckpt")) for n in ("first", "totals"))
+
+    def run():
+        with rocksdb_state(spark):
+            run_to_folder(keys.first_sightings(read_records_stream(spark, feed, max_files_per_trigger=1), parts=3), sightings)
+            run_to_folder(keys.running_totals(read_records_stream(spark, feed, max_files_per_trigger=1), parts=3), totals)
+        return keys.monitor_totals(spark.read.parquet(totals.output)).first()
+
+    m = run()
+    assert (m.messages, m.unique_messages, m.duplicates, m.first_timestamp, m.latest_timestamp, m.rate) == (5, 4, 1, "t1", None, 1.25)
+    # Offset 7 arrives late but first of all; the copy of offset 6 is in a later batch than its original.
+    write_files(feed, [[_keyed("t2", 5, 5), _keyed("t4", 6, 6), _keyed("t1", 7, -1)], [_keyed("t4", 6, 6), _keyed("", 8, 9)]], start=2)
+    m = run()
+    assert (m.messages, m.unique_messages, m.duplicates, m.first_timestamp, m.latest_timestamp, m.rate) == (9, 6, 3, "t1", "", 0.9)
+    got = {r.ts_text: r.offset for r in spark.read.parquet(sightings.output).collect()}
+    assert got == {"t1": 0, "t2": 1, "t3": 3, None: 4, "t4": 6, "": 8}
+    assert spark.read.parquet(sightings.output).count() == 6
+
+
+def test_moving_average_starts_from_history(spark, tmp_path):
+    from tickwright.plans.streams import publish_averages
+
+    feed = str(tmp_path / "feed")
+    live = [("A", 16.0, 1), ("B", 5.0, 2), ("A", 19.0, 3), ("A", 22.0, 4)]
+    write_files(feed, tick_files([live[:2]]))
+    # Made-up history: the last tick in event order is neither the last row nor the last offset.
+    history = valid_ticks(tick_records(spark, [("A", 1.0, -9), ("A", 13.0, -1), ("A", 10.0, -2), ("C", 7.0, -3)]))
     target = StreamTarget(str(tmp_path / "out"), str(tmp_path / "ckpt"))
-    recs = str(tmp_path / "records")
 
     def run():
-        writer = batches.FirstSightingWriter(target.output, recs)
-        run_for_each_batch(read_records_stream(spark, feed, max_files_per_trigger=1), target, writer)
+        ticks = state.stream_ticks(read_records_stream(spark, feed, max_files_per_trigger=1))
+        return {r.offset: (r.sma, r.from_history) for r in publish_averages(ticks, target, 3, history).collect()}
 
-    run()
-    write_files(feed, [[_keyed("t2", 5, 5), _keyed("t4", 6, 6), _keyed(None, 7, 7), _keyed("t4", 6, 6)]], start=2)
-    run()
-    got = {r.ts_text: r.offset for r in spark.read.parquet(target.output).collect()}
-    assert got == {"t1": 0, "t2": 1, "t3": 3, None: 4, "t4": 6}
-    m = batches.monitor_totals(spark.read.parquet(recs), spark.read.parquet(target.output)).first()
-    assert (m.messages, m.unique_messages, m.duplicates) == (8, 5, 3)
-    assert m.first_timestamp == "t1" and m.latest_timestamp is None
+    assert run() == {0: (13.0, 2), 1: (5.0, 0)}
+    write_files(feed, tick_files([live[2:]], first_offset=2), start=1)
+    assert run() == {0: (13.0, 2), 1: (5.0, 0), 2: (16.0, 1), 3: (19.0, 0)}
 
 
 def test_archive_is_exactly_once_across_restart(spark, tmp_path):
@@ -263,26 +285,6 @@ def test_momentum_stream_resumes_without_loss_or_repeats(spark, tmp_path):
     assert got == [("A", 100.0, 104.0), ("B", 10.0, 11.0)]
 
 
-def test_moving_average_writer_carries_prices_across_batches_and_restart(spark, tmp_path):
-    from tickwright.plans.streams import SMA_MESSAGE_SCHEMA
-
-    feed = str(tmp_path / "feed")
-    files = tick_files([F1[:3], F1[3:5], [], F1[5:]])
-    write_files(feed, files[:2])
-    target = StreamTarget(str(tmp_path / "out"), str(tmp_path / "ckpt"))
-    msgs, st = str(tmp_path / "msgs"), str(tmp_path / "state")
-
-    def run():
-        writer = batches.MovingAverageWriter(msgs, st, size=3)
-        run_for_each_batch(read_records_stream(spark, feed, max_files_per_trigger=1), target, writer)
-
-    run()
-    write_files(feed, files[2:], start=2)
-    run()
-    got = {r.offset: r.sma for r in read_messages(spark, msgs, SMA_MESSAGE_SCHEMA).collect()}
-    assert [got[i] for i in range(8)] == [10.0, 100.0, 10.5, 11.0, 100.5, 12.33, 0.12, 0.13]
-
-
 def test_first_n_of_a_stream(spark, tmp_path):
     from tickwright.operators.topk import take_first
 

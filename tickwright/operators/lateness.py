@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.timeutil import duration_micros, seconds_between, utc_hour
 from tickwright.operators.sequences import DEFAULT_BUCKET_ROWS, with_bucket
-from tickwright.schemas import ARRIVAL_ORDER
+from tickwright.operators.windows import price_change
+from tickwright.schemas import ARRIVAL_ORDER, TICK_ORDER
 
 
 def with_watermark_lag(
@@ -64,6 +65,34 @@ def lateness_by_hour(ticks: DataFrame, delay: str = "10 seconds", *, bucket: str
     )
 
 
+def with_drops(ticks: DataFrame, delay: str = "10 seconds", window: str = "30 seconds", *, bucket: str = "1 minute") -> DataFrame:
+    """Add ``dropped``: the watermark had reached the end of the tick's window when the tick arrived; and ``lag_seconds``."""
+    t = with_watermark_lag(ticks, delay, bucket=bucket)
+    width = duration_micros(window)
+    ts = F.unix_micros(F.col("ts"))
+    watermark = ts + F.round(F.col("lag_seconds") * 1_000_000).cast("long") - duration_micros(delay)
+    closed = ts - F.pmod(ts, F.lit(width)) + width <= watermark
+    return t.withColumn("dropped", F.coalesce(closed, F.lit(False))).drop("late")
+
+
+def reconcile_events(ticks: DataFrame, threshold: float = 0.02, delay: str = "10 seconds", window: str = "30 seconds") -> DataFrame:
+    """Momentum events of all ticks against those of a live detector, which never sees ticks later than its watermark.
+
+    One row per symbol and window that is an event in either: ``missed`` live, ``false`` alarm, or in both with the ``same`` or
+    ``changed`` prices. Both values come from one pass over the ticks.
+    """
+    order = F.struct(*TICK_ORDER)
+    in_time = F.when(~F.col("dropped"), order)
+    prices = with_drops(ticks, delay, window).groupBy("symbol", F.window("ts", window).alias("window")).agg(
+        F.min_by("price", order).alias("first"), F.max_by("price", order).alias("last"), F.min_by("price", in_time).alias("live_first"), F.max_by("price", in_time).alias("live_last")
+    )
+    changes = prices.withColumns({"full_change_pct": price_change(F.col("first"), F.col("last")), "live_change_pct": price_change(F.col("live_first"), F.col("live_last"))})
+    full, live = (F.coalesce(F.abs(f"{kind}_change_pct") > threshold, F.lit(False)) for kind in ("full", "live"))
+    agree = (F.col("first") == F.col("live_first")) & (F.col("last") == F.col("live_last"))
+    status = F.when(~live, "missed").when(~full, "false").when(agree, "same").otherwise("changed")
+    return changes.where(full | live).select("symbol", F.col("window.start").alias("start"), status.alias("status"), "full_change_pct", "live_change_pct")
+
+
 def watermark_drops(
     ticks: DataFrame, delay: str = "10 seconds", window: str = "30 seconds", *, bucket: str = "1 minute"
 ) -> DataFrame:
@@ -73,16 +102,11 @@ def watermark_drops(
     of an open window still counts. This is what a stream fed one record at a time
     drops; larger micro-batches can only drop fewer, since their watermark moves later.
     """
-    t = with_watermark_lag(ticks, delay, bucket=bucket)
-    width = duration_micros(window)
-    ts = F.unix_micros(F.col("ts"))
-    watermark = ts + F.round(F.col("lag_seconds") * 1_000_000).cast("long") - duration_micros(delay)
-    closed = ts - F.pmod(ts, F.lit(width)) + width <= watermark
-    t = t.withColumn("late", F.coalesce(closed, F.lit(False)))
+    t = with_drops(ticks, delay, window, bucket=bucket)
     return t.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("ticks"),
-        F.sum(F.when(F.col("late"), 1).otherwise(0)).cast("long").alias("dropped"),
-        F.max(F.when(F.col("late"), F.col("lag_seconds"))).alias("max_lag_seconds"),
+        F.sum(F.when(F.col("dropped"), 1).otherwise(0)).cast("long").alias("dropped"),
+        F.max(F.when(F.col("dropped"), F.col("lag_seconds"))).alias("max_lag_seconds"),
     )
 
 

@@ -15,8 +15,9 @@ from tickwright.operators.encode import encode_all, encode_messages
 from tickwright.operators.topk import take_first_unique
 from tickwright.operators.windows import detect_momentum
 from tickwright.schemas import ARRIVAL_ORDER, RECORD_KEY
+from tickwright.session import fresh_path
 from tickwright.sources import tables
-from tickwright.sources.sinks import append_new
+from tickwright.sources.sinks import append_new, write_messages
 
 
 def records(spark: SparkSession, root: str) -> DataFrame:
@@ -39,8 +40,11 @@ def decode_ticks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_records(spark: SparkSession, root: str) -> DataFrame:
-    """Every record that is not a valid tick, with the reason, as UTF-8 text."""
-    return decode.quarantine(tables.tick_feed(spark, root))
+    """Every record that is not a valid tick, with the reason, as UTF-8 text, as the quarantine table holds them."""
+    bad = decode.quarantine(tables.tick_feed(spark, root))
+    path = fresh_path(spark, "quarantine")
+    write_quarantine(bad, path)
+    return spark.read.schema(bad.schema).parquet(path).select(*bad.columns)
 
 
 def tick_history(recs: DataFrame, with_digest: bool = False) -> DataFrame:
@@ -57,9 +61,19 @@ def tick_history(recs: DataFrame, with_digest: bool = False) -> DataFrame:
     return first.select("_r.*", *([F.col("_d").alias("payload_digest")] if with_digest else []))
 
 
+HISTORY_SCHEMA = "symbol string, ts timestamp, price double, volume int, bid double, ask double, partition int, offset long, arrival timestamp"
+
+
 def ingest_tick_history(spark: SparkSession, root: str) -> DataFrame:
-    """The deduplicated, typed tick history table of the topic."""
-    return tick_history(tables.tick_feed(spark, root))
+    """The deduplicated, typed tick history table of the topic, written by event date beside a quarantine."""
+    folder = fresh_path(spark, "tick_history")
+    write_tick_history(tables.tick_feed(spark, root), f"{folder}/ticks", f"{folder}/quarantine")
+    return spark.read.schema(HISTORY_SCHEMA).parquet(f"{folder}/ticks").drop("day")
+
+
+def write_quarantine(bad: DataFrame, path: str) -> None:
+    """Add the bad records that the quarantine at ``path`` lacks, by reason."""
+    append_new(bad, path, RECORD_KEY, partition_by=("reason",))
 
 
 def write_tick_history(recs: DataFrame, tick_path: str, quarantine_path: str) -> None:
@@ -71,12 +85,14 @@ def write_tick_history(recs: DataFrame, tick_path: str, quarantine_path: str) ->
     """
     history = tick_history(recs, with_digest=True).withColumn("day", utc_day(F.col("ts")))
     append_new(history, tick_path, ("payload_digest",), partition_by=("day",))
-    append_new(decode.quarantine(recs), quarantine_path, RECORD_KEY, partition_by=("reason",))
+    write_quarantine(decode.quarantine(recs), quarantine_path)
 
 
 def encode_tick_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Valid ticks as JSON messages keyed by symbol, nulls kept and times to the microsecond."""
-    return encode_messages(ticks(spark, root), keep=RECORD_KEY)
+    """Valid ticks published as JSON messages keyed by symbol, nulls kept and times to the microsecond."""
+    path = fresh_path(spark, "messages")
+    write_messages(encode_messages(ticks(spark, root), keep=RECORD_KEY), path=path)
+    return spark.read.schema("partition int, offset long, key string, value string").json(path)
 
 
 def message_counts(spark: SparkSession, root: str) -> DataFrame:

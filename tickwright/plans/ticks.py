@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.functions.money import with_quotes
-from tickwright.operators import lateness, prices, sequences, windows
-from tickwright.operators.strategies import apply_strategy, run_strategies, strategy_counts
+from tickwright.operators import lateness, market, prices, sequences, trades, windows
+from tickwright.operators.strategies import apply_strategy, run_strategies, strategy_counts, write_strategies
 from tickwright.operators.topk import first_per_group
 from tickwright.plans.feed import PRICE_COLUMNS, ticks
+from tickwright.session import fresh_path
 from tickwright.sources import tables
+from tickwright.sources.sinks import read_latest, write_table, write_version
 
 
 def _prices(spark: SparkSession, root: str) -> DataFrame:
@@ -110,8 +112,11 @@ def unknown_symbols(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_price_book(spark: SparkSession, root: str) -> DataFrame:
-    """The price book rolled forward to each symbol's last positive tick price."""
-    return prices.refresh_price_book(tables.price_book(spark, root), _prices(spark, root))
+    """The price book rolled forward to each symbol's last positive tick price, written as its next version."""
+    path = fresh_path(spark, "price_book")
+    write_version(tables.price_book(spark, root), path)
+    write_version(prices.refresh_price_book(read_latest(spark, path), _prices(spark, root)), path)
+    return read_latest(spark, path)
 
 
 def compound_prices(spark: SparkSession, root: str) -> DataFrame:
@@ -163,9 +168,32 @@ def fanout_strategies():
 
 
 def strategy_fanout(spark: SparkSession, root: str) -> DataFrame:
-    """Input and output rows of each of several strategies run independently on the same ticks."""
-    t = ticks(spark, root, columns=PRICE_COLUMNS)
-    return strategy_counts(t, run_strategies(t, fanout_strategies()))
+    """Input and output rows of each of several strategies that run on the same ticks and write a table of their own."""
+    folder = fresh_path(spark, "strategies")
+    write_table(ticks(spark, root, columns=PRICE_COLUMNS), f"{folder}/ticks")
+    t = spark.read.parquet(f"{folder}/ticks")
+    results = run_strategies(t, fanout_strategies())
+    write_strategies(results, folder)
+    return strategy_counts(t, {name: spark.read.parquet(f"{folder}/{name}") for name in results})
+
+
+def momentum_trades(spark: SparkSession, root: str) -> DataFrame:
+    """What trades that follow each momentum event would have earned, held for five minutes."""
+    # Events, entries and exits all read the ticks: storing them decodes the topic once.
+    path = fresh_path(spark, "prices")
+    write_table(_prices(spark, root), path)
+    stored = spark.read.parquet(path)
+    return trades.momentum_trades(windows.detect_momentum(stored, "30 seconds", 0.02), stored)
+
+
+def market_index(spark: SparkSession, root: str) -> DataFrame:
+    """Index of all symbols of the price book, minute by minute."""
+    return market.market_index(_prices(spark, root), tables.price_book(spark, root))
+
+
+def event_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Momentum events that late ticks make a live detector miss, invent or misprice."""
+    return lateness.reconcile_events(ticks(spark, root, columns=(*PRICE_COLUMNS, "arrival"), unique=False))
 
 
 def late_ticks(spark: SparkSession, root: str) -> DataFrame:

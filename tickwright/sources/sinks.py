@@ -6,6 +6,7 @@ A message is a row with a string ``value`` and optionally a string ``key``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -23,13 +24,14 @@ def write_messages(
 
     On a stream this starts and returns a query with its own ``checkpoint``; on a
     table it writes once. The folder form stores one JSON object per line holding
-    ``key`` and ``value``, and its stream sink is exactly once across restarts; the
+    ``key``, ``value`` and any other columns, and its stream sink is exactly once across restarts; the
     Kafka sink is at least once.
     """
     if (path is None) == (topic is None):
         raise ValueError("give either path or topic")
+    # A topic gives each message its own position; a folder can keep where it came from.
     cols = [c for c in ("key", "value") if c in messages.columns]
-    out = messages.select(*cols)
+    out = messages.select(*cols) if topic else messages
     if messages.isStreaming:
         if not checkpoint:
             raise ValueError("a streaming sink needs its own checkpoint folder")
@@ -97,6 +99,19 @@ def read_latest(spark, root: str) -> DataFrame:
     raise FileNotFoundError(f"no complete version under {root}")
 
 
+def read_versions(spark, root: str) -> DataFrame:
+    """All complete versions of the table at ``root``, told apart by ``version``: 0, 1, 2, ... from the oldest."""
+    complete = [n for n in _versions(spark, root) if path_exists(spark, f"{root}/v{n}/_SUCCESS")]
+    rows = spark.read.parquet(*[f"{root}/v{n}" for n in complete])
+    folder = F.regexp_extract("_metadata.file_path", r"/v(\d+)/[^/]+$", 1).cast("int")
+    return rows.select((F.array_position(F.lit(complete), folder) - 1).cast("int").alias("version"), "*")
+
+
+def write_partitions(df: DataFrame, path: str, by: str) -> None:
+    """Write ``df`` into the table at ``path``, replacing the values of ``by`` that it holds and leaving all others as they are."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
+
+
 def append_new(df: DataFrame, path: str, key: tuple[str, ...], partition_by: tuple[str, ...] = ()) -> None:
     """Append the rows of ``df`` whose ``key`` is not in the table at ``path`` yet.
 

@@ -1,12 +1,8 @@
 """Per-symbol state carried across micro-batches: the streaming moving average and keyed strategies.
 
-Each symbol is a group of ``applyInPandasWithState``. Within a micro-batch its ticks
-are put in (ts, partition, offset) order first; batches are taken as they come.
-State never expires and survives restarts through the checkpoint. A group holds
-one symbol's ticks of one micro-batch, so use these with a bounded trigger
-(``maxOffsetsPerTrigger``); for unbounded batches, such as replaying a whole table
-at once, :class:`tickwright.streaming.batches.MovingAverageWriter` spreads a symbol
-over many tasks.
+Each symbol is a group with its own state, which never expires and survives restarts through the checkpoint. Within a
+micro-batch a symbol's ticks are put in (ts, partition, offset) order first; batches are taken as they come. A task
+holds one symbol's ticks of one micro-batch, so bound the batches of a live stream (``maxOffsetsPerTrigger``).
 """
 
 from __future__ import annotations
@@ -18,14 +14,15 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from tickwright.functions.money import to_cents
 from tickwright.operators.decode import parse_records
+from tickwright.operators.sequences import last_values
 from tickwright.operators.strategies import KeyedFn, records_of
 from tickwright.schemas import TICK_ORDER
 
-SMA_SCHEMA = "partition int, offset long, symbol string, ts timestamp, price double, sma double"
-SMA_STATE = "tail array<long>"
 TICK_COLUMNS = ("partition", "offset", "symbol", "ts", "price", "volume")
 
 
@@ -43,47 +40,63 @@ def _half_up(s: np.ndarray, n: np.ndarray) -> np.ndarray:
     return np.sign(s) * ((2 * np.abs(s) + n) // (2 * n))
 
 
-def moving_average_update(size: int, scale: int = 2):
-    """State function: moving average of the last ``size`` prices, carrying ``size - 1`` cents."""
-    unit = 10**scale
-
-    def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True).drop_duplicates(["partition", "offset"])
-        pdf = pdf.sort_values(list(TICK_ORDER), kind="stable")
-        tail = np.asarray(state.get[0] if state.exists else [], dtype=np.int64)
-        cents = np.round(pdf["price"].to_numpy(dtype=float) * unit).astype(np.int64)
-        seq = np.concatenate([tail, cents])
-        csum = np.concatenate([[0], np.cumsum(seq)])
-        idx = np.arange(len(tail), len(seq))
-        lo = np.maximum(0, idx - size + 1)
-        sums, counts = csum[idx + 1] - csum[lo], idx + 1 - lo
-        sma = _half_up(sums, counts) / unit
-        keep = seq[-(size - 1):] if size > 1 else seq[:0]
-        state.update((keep.tolist(),))
-        yield pd.DataFrame(
-            {
-                "partition": pdf["partition"],
-                "offset": pdf["offset"],
-                "symbol": pdf["symbol"],
-                "ts": pdf["ts"],
-                "price": pdf["price"],
-                "sma": sma,
-            }
-        )
+class MovingAverage(StatefulProcessor):
+    """Averages a symbol's last ``size`` prices and keeps ``size - 1`` of them, in whole cents, in list state."""
 
-    return update
+    schema = "partition int, offset long, symbol string, at long, price double, sma double, from_history int"
+
+    def __init__(self, size: int, scale: int = 2):
+        self.size, self.unit = size, 10**scale
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.prices = handle.getListState("prices", "cents long")
+        self.counts = handle.getValueState("counts", "history long, live long")
+
+    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
+        cents = initialState["cents"].iloc[0].tolist()
+        self.prices.put([(c,) for c in cents])
+        self.counts.update((len(cents), 0))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        ticks = pd.concat(list(rows)).sort_values(["at", "partition", "offset"], ignore_index=True)
+        history, live = self.counts.get() if self.counts.exists() else (0, 0)
+        held = np.array([c for (c,) in self.prices.get()] if self.prices.exists() else [], np.int64)
+        prices = np.concatenate([held, np.round(ticks["price"].to_numpy(float) * self.unit).astype(np.int64)])
+        until = np.concatenate([[0], np.cumsum(prices)])
+        here = np.arange(len(held), len(prices)) + 1
+        start = np.maximum(here - self.size, 0)
+        ticks["sma"] = _half_up(until[here] - until[start], here - start) / self.unit
+        seen = live + 1 + np.arange(len(ticks))
+        ticks["from_history"] = np.clip(self.size - seen, 0, history)
+        if self.size > 1:
+            self.prices.put([(c,) for c in prices[1 - self.size :].tolist()])
+        self.counts.update((history, live + len(ticks)))
+        yield ticks[["partition", "offset", "symbol", "at", "price", "sma", "from_history"]]
 
+    def close(self) -> None:
+        pass
 
-def moving_average_stream(ticks: DataFrame, size: int = 30) -> DataFrame:
+
+def recent_prices(ticks: DataFrame, count: int) -> DataFrame:
+    """The last ``count`` prices of each symbol in cents, oldest first: what a stream needs to go on from ``ticks``."""
+    last = last_values(ticks.withColumn("cents", to_cents(F.col("price"))), "cents", count)
+    ordered = F.array_sort(F.collect_list(F.struct("_ci", "cents")))
+    return last.groupBy("symbol").agg(F.transform(ordered, lambda p: p["cents"]).alias("cents"))
+
+
+def moving_average_stream(ticks: DataFrame, size: int = 30, history: DataFrame | None = None) -> DataFrame:
     """Streaming moving average of each symbol's last ``size`` ticks, one row per tick.
 
-    Equals :func:`tickwright.operators.sequences.rolling_average` when each symbol's
-    ticks arrive in order across micro-batches. Changing ``size`` needs a new
-    checkpoint.
+    Equals :func:`tickwright.operators.sequences.rolling_average` when each symbol's ticks arrive in order across
+    micro-batches. ``history`` holds stored ticks that come before the stream: its prices count from the first tick on, and
+    ``from_history`` tells how many of them are in an average. It is read once, when the query first starts. Needs the
+    RocksDB state store (:func:`tickwright.streaming.runner.rocksdb_state`). Changing ``size`` needs a new checkpoint.
     """
-    return ticks.groupBy("symbol").applyInPandasWithState(
-        moving_average_update(size), SMA_SCHEMA, SMA_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    before = None if history is None or size == 1 else recent_prices(history, size - 1).groupBy("symbol")
+    # Times go through pandas as numbers, which no session time zone can shift.
+    rows = ticks.select("partition", "offset", "symbol", F.unix_micros("ts").alias("at"), "price")
+    out = rows.groupBy("symbol").transformWithStateInPandas(MovingAverage(size), MovingAverage.schema, "Append", "None", initialState=before)
+    return out.select("partition", "offset", "symbol", F.timestamp_micros("at").alias("ts"), "price", "sma", "from_history")
 
 
 def keyed_strategy_update(fn: KeyedFn, out_names: list[str]):

@@ -39,7 +39,7 @@ def first_sightings_within(records: DataFrame, keys: list[str], delay: str = "10
     This bounds state by time; which record of a micro-batch is kept is not
     defined, and a key seen again after ``delay`` passes again. For the first
     record in arrival order with unbounded memory of keys, see
-    :class:`tickwright.streaming.batches.FirstSightingWriter`.
+    :func:`tickwright.streaming.keys.first_sightings`.
     """
     parsed = parse_records(records).withWatermark("arrival", delay)
     return parsed.dropDuplicatesWithinWatermark(keys)
