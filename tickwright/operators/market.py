@@ -29,6 +29,6 @@ def market_index(ticks: DataFrame, book: DataFrame) -> DataFrame:
     earlier = F.coalesce(F.sum("change").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
     today = F.sum("change").over(Window.partitionBy("day").orderBy("minute"))
     moved = minutes.withColumn("moved", today).join(days.select("day", earlier.alias("earlier")), "day")
-    size = members.agg(F.count(F.lit(1)).alias("members"))
-    level = 100 * (1 + (F.col("earlier") + F.col("moved")) / F.col("members"))
-    return moved.join(F.broadcast(size)).select("minute", level.alias("index_level"), "traded")
+    size = members.agg(F.count(F.lit(1))).scalar()
+    level = 100 * (1 + (F.col("earlier") + F.col("moved")) / size)
+    return moved.select("minute", level.alias("index_level"), "traded")
