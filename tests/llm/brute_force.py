@@ -7,6 +7,7 @@ import math
 import re
 import zlib
 from collections import Counter, defaultdict
+from functools import cache
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 UPPER = {c: c + 32 for c in range(65, 91)}
@@ -129,6 +130,49 @@ def unigram_scores(docs):
     }
 
 
+def katz_model(docs):
+    """p(word, history) of a back-off bigram model, and the kinds of words it knows; None is the end of a text, "?" any unknown word."""
+    tokens = [[None, *WORD.findall((t or "").translate(UPPER)), None] for i, t in docs.items() if zlib.crc32(str(i).encode()) % 5 != 1]
+    words = Counter(w for t in tokens for w in t[1:])
+    pairs = Counter(p for t in tokens for p in zip(t, t[1:]))
+    kinds, total = [*words, "?"], sum(words.values())
+    lower = {w: (words[w] + 0.5) / (total + 0.5 * len(kinds)) for w in kinds}
+    n = Counter(pairs.values())
+    tail = 6 * n[6] / max(n[1], 1)
+    kept = defaultdict(lambda: 1.0)
+    for r in range(1, 6):
+        turing = ((r + 1) * n[r + 1] / (r * max(n[r], 1)) - tail) / (1 - tail) if tail < 1 else 0
+        kept[r] = turing if 0 < turing < 1 else (r - 0.5) / r
+    after = defaultdict(dict)
+    for (h, w), c in pairs.items():
+        after[h][w] = c
+
+    @cache
+    def weights(history):
+        """What a history's counts and the lower probabilities of all other words are multiplied with."""
+        seen = after[history]
+        total, discounted = sum(seen.values()), sum(kept[c] * c for c in seen.values())
+        scale = min(discounted, total - 0.5) / discounted
+        return scale / total, (1 - scale * discounted / total) / (1 - sum(lower[w] for w in seen))
+
+    def probability(word, history):
+        if history not in after:
+            return lower[word]
+        count, rest = after[history].get(word), weights(history)
+        return rest[0] * kept[count] * count if count else rest[1] * lower[word]
+
+    return probability, kinds
+
+
+def katz_scores(docs):
+    probability, kinds = katz_model(docs)
+    known, out = set(kinds), {}
+    for i, t in docs.items():
+        tokens = [None, *(w if w in known else "?" for w in WORD.findall((t or "").translate(UPPER))), None]
+        out[i] = sum(math.log10(probability(w, h)) for h, w in zip(tokens, tokens[1:]))
+    return out
+
+
 def url_verdicts(urls, rules):
     out = {}
     for i, url in urls.items():

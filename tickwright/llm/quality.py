@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.llm.text import WordHashes, as_bytes, covered, run_hashes
-from tickwright.session import checkpoint_root
+from tickwright.session import fresh_path
 
 SYMBOLS = b"#*$%&|<>"
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -61,8 +61,10 @@ def host_rates(judged: DataFrame, host: str, failed: str) -> DataFrame:
     host rates scatter beyond chance (method of moments). Without such scatter, or with one
     host, the prior outweighs every host. A null host counts as a host of its own.
     """
-    checkpoint_root(judged.sparkSession)
-    hosts = judged.groupBy(host).agg(F.count("*").alias("host_docs"), F.sum(F.col(failed).cast("long")).alias("host_failed")).checkpoint()
+    # As a stored table the hosts have a known size: Spark sends few to every task and shuffles the documents only if there are many.
+    path = fresh_path(judged.sparkSession, "hosts")
+    judged.groupBy(host).agg(F.count("*").alias("host_docs"), F.sum(F.col(failed).cast("long")).alias("host_failed")).write.parquet(path)
+    hosts = judged.sparkSession.read.parquet(path)
     rate = F.col("host_failed") / F.col("host_docs")
     n, failures, squares, k = hosts.agg(
         F.sum("host_docs"), F.sum("host_failed"), F.sum(F.col("host_docs") * rate * rate), F.count("*")
