@@ -1,7 +1,8 @@
 """From raw documents to training tokens, in five stages that each work on what the one before has kept.
 
 ``run`` writes every stage as a Parquet table in the shared folder of the session and reads it
-back for the next, so a lost executor costs no more than the stage in hand.
+back for the next, so a lost executor costs no more than the stage in hand. Documents without text
+don't pass the first stage. Other columns of the table stay as they are, whatever their names, up to the last stage.
 """
 
 from __future__ import annotations
@@ -14,9 +15,22 @@ from tickwright.session import fresh_path
 from tickwright.sources.tables import read_table
 
 
+_READ = ("doc_id", "text", "source")
+
+
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """The columns that stages read, and all others in one struct, so that none clashes with what a stage adds."""
+    return docs.select(*_READ, F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in _READ]).alias("__rest"))
+
+
+def _restored(changed: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again, in their order."""
+    return changed.select(*[F.col(c) if c in _READ else F.col("__rest").getField(c).alias(c) for c in docs.columns])
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that fail the quality rules, whose limits depend on the record of the host."""
-    return quality.judge_documents(docs).where("kept").select(docs.columns)
+    return _restored(quality.judge_documents(_set_aside(docs)).where("kept"), docs)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -33,8 +47,9 @@ def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, root: str) ->
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace passwords, keys and other secrets by their kind, and bring the length of the text up to date."""
-    masked = secrets.mask_secrets(secrets.find_secrets(docs, secrets.train_character_models(docs)))
-    return masked.withColumn("n_chars", F.when(F.col("text").isNull(), F.col("n_chars")).otherwise(F.char_length("text").cast("long"))).select(docs.columns)
+    rows = _set_aside(docs)
+    masked = _restored(secrets.mask_secrets(secrets.find_secrets(rows, secrets.train_character_models(docs))), docs)
+    return masked.withColumn("n_chars", F.when(F.col("text").isNull(), F.col("n_chars")).otherwise(F.char_length("text").cast("long")))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
