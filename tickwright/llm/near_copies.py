@@ -14,6 +14,8 @@ Three things keep the work in proportion to the table:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -21,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.llm.graph import connected_components
-from tickwright.llm.text import WordHashes, as_bytes, run_hashes
+from tickwright.llm.text import WordHashes, as_bytes, in_pieces, run_hashes
 from tickwright.session import checkpoint_root
 
 SHINGLE_WORDS = 5
@@ -46,24 +48,26 @@ def shingle_summary(text: Column) -> Column:
     limit = np.uint64(int(_TESTED_PART * 2**64))
 
     @F.arrow_udf("n long, digest binary, tested array<long>")
-    def summary(texts: pa.Array) -> pa.Array:
+    def summary(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hashes = WordHashes()
-        sizes, digests, tested = [], [], []
-        for t in as_bytes(texts):
-            found = shingles(t, hashes)
-            sizes.append(len(found))
-            digests.append(xxhash.xxh3_128_digest(found.tobytes()))
-            tested.append(found[: np.searchsorted(found, limit)].copy())
-        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), _lists(tested)], names=["n", "digest", "tested"])
+        for texts in in_pieces(batches):
+            sizes, digests, tested = [], [], []
+            for t in as_bytes(texts):
+                found = shingles(t, hashes)
+                sizes.append(len(found))
+                digests.append(xxhash.xxh3_128_digest(found.tobytes()))
+                tested.append(found[: np.searchsorted(found, limit)].copy())
+            yield pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), _lists(tested)], names=["n", "digest", "tested"])
 
     return summary(text)
 
 
 def shingle_set(text: Column) -> Column:
     @F.arrow_udf("array<long>")
-    def whole(texts: pa.Array) -> pa.Array:
+    def whole(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hashes = WordHashes()
-        return _lists([shingles(t, hashes) for t in as_bytes(texts)])
+        for texts in in_pieces(batches):
+            yield _lists([shingles(t, hashes) for t in as_bytes(texts)])
 
     return whole(text)
 

@@ -9,12 +9,14 @@ known for bad pages and wider on good ones.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.llm.text import WordHashes, as_bytes, covered, run_hashes
+from tickwright.llm.text import WordHashes, as_bytes, covered, in_pieces, run_hashes
 from tickwright.session import fresh_path
 
 SYMBOLS = b"#*$%&|<>"
@@ -46,10 +48,11 @@ def text_measures(text: Column) -> Column:
     """A struct of the measures of each whole text; a null text measures zero throughout."""
 
     @F.arrow_udf(", ".join(f"{m} long" for m in _MEASURES))
-    def measures(texts: pa.Array) -> pa.Array:
+    def measures(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hashes = WordHashes()
-        rows = np.array([measure(t, hashes) for t in as_bytes(texts)], np.int64).reshape(-1, len(_MEASURES))
-        return pa.StructArray.from_arrays([pa.array(c) for c in rows.T.copy()], names=list(_MEASURES))
+        for texts in in_pieces(batches):
+            rows = np.array([measure(t, hashes) for t in as_bytes(texts)], np.int64).reshape(-1, len(_MEASURES))
+            yield pa.StructArray.from_arrays([pa.array(c) for c in rows.T.copy()], names=list(_MEASURES))
 
     return measures(text)
 

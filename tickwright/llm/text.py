@@ -67,6 +67,13 @@ def as_bytes(texts: pa.Array) -> Iterator[bytes]:
         yield value.as_py() or b""
 
 
+def in_pieces(batches: Iterator[pa.Array], rows: int = 500) -> Iterator[pa.Array]:
+    """The same rows in smaller arrays, so that a task holds the results of few texts at once."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z only. ``lower`` would also change accented letters, so it serves plain ASCII texts alone."""
     plain = F.octet_length(text) == F.char_length(text)
