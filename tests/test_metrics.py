@@ -9,6 +9,7 @@ from tickwright.operators.metrics import (
     batch_rates,
     compare_processors,
     latency_percentiles,
+    processor_capacity,
     rollup_batches,
     summarize_runs,
     take_until_empty,
@@ -109,3 +110,13 @@ def test_latency_percentiles_rank_law(spark):
         rank = lat.index(v) + 1
         assert abs(rank - -(-q * 500 // 1)) <= 0.01 * 500
     assert r.p50_ms <= r.p95_ms <= r.p99_ms
+
+
+def test_processor_capacity(spark):
+    rows = [("line", 100, 0.3), ("line", 200, 0.4), ("line", 0, 9.0), ("line", 50, 0.0), ("line", 50, float("nan")), ("line", 50, float("inf"))]
+    rows += [("slow", 10, 2.0), ("slow", 20, 3.0), ("same", 5, 0.1), ("same", 5, 0.2), ("falling", 1, 0.2), ("falling", 2, 0.1), ("idle", 0, 0.1)]
+    got = {r.processor: r[1:] for r in processor_capacity(spark.createDataFrame(rows, "processor string, messages long, seconds double")).collect()}
+    assert got.keys() == {"line", "slow", "same", "falling"}
+    assert got["line"] == pytest.approx((2, 0.2, 0.001, 800.0))
+    assert got["slow"] == pytest.approx((2, 1.0, 0.1, 0.0)) and got["same"] == (2, None, None, None)
+    assert got["falling"][:1] + got["falling"][3:] == (2, None)

@@ -9,6 +9,7 @@ from conftest import at, records_df, tick_json, tick_records
 from pyspark.sql import functions as F
 
 from tickwright.operators.decode import valid_ticks
+from tickwright.operators.detectors import average_signals, compare_detectors
 from tickwright.operators.lateness import reconcile_events
 from tickwright.operators.market import market_index
 from tickwright.operators.trades import momentum_trades, next_ticks
@@ -84,3 +85,15 @@ def test_events_of_a_live_detector(spark):
         "late but open": ("same", near(0.1), near(0.1)),
         "only late": ("missed", 1.0, None),
     }
+
+
+def test_detectors_confirm_each_other(spark):
+    ticks = [
+        ("A", 100.0, 0), ("A", 110.0, 5),  # a rise, and a price above its average of 105
+        ("B", 100.0, 0), ("B", 110.0, 5), ("B", 90.0, 10),  # a fall; of its signals, the one above the average points the other way
+        ("C", 100.0, 0), ("C", 110.0, 31),  # a signal, but no window with a move
+        ("D", 98.0, 0), ("D", 102.0, 31), ("D", 100.0, 32),  # exactly 2 % above the average of 100: no signal
+    ]
+    stored = valid_ticks(tick_records(spark, ticks))
+    rows = compare_detectors(detect_momentum(stored, "30 seconds", 0.02), average_signals(stored)).collect()
+    assert {r.symbol: r[1:] for r in rows} == {"A": (1, 1, 1, 1), "B": (1, 1, 2, 1), "C": (0, 0, 1, 0)}

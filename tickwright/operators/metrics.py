@@ -152,3 +152,21 @@ def latency_percentiles(batches: DataFrame, accuracy: int = 10_000) -> DataFrame
         F.col("_q")[1].alias("p95_ms"),
         F.col("_q")[2].alias("p99_ms"),
     )
+
+
+def processor_capacity(batches: DataFrame, trigger_seconds: float = 1.0) -> DataFrame:
+    """What a batch costs each processor: a fixed time, a time per message, and the messages that fit into one trigger.
+
+    A least-squares line through all measured batches gives both times. A batch without messages or with no finite time above zero
+    counts as not measured. Times are null if all batches have the same size; the capacity is null too if larger batches don't take longer.
+    """
+    y, x = F.col("seconds"), F.col("messages")
+    measured = batches.where((x > 0) & (y > 0) & (y < float("inf")))
+    varied = F.min(x) < F.max(x)
+    line = measured.groupBy("processor").agg(
+        F.count("*").alias("batches"),
+        F.when(varied, F.regr_intercept(y, x)).alias("fixed_seconds"),
+        F.when(varied, F.regr_slope(y, x)).alias("seconds_per_message"),
+    )
+    room = F.greatest(F.lit(trigger_seconds) - F.col("fixed_seconds"), F.lit(0.0))
+    return line.withColumn("capacity", F.when(F.col("seconds_per_message") > 0, room / F.col("seconds_per_message")))

@@ -54,6 +54,11 @@ def latency_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return metrics.latency_percentiles(batches)
 
 
+def processor_capacity(spark: SparkSession, root: str) -> DataFrame:
+    """Fixed time, time per message and messages per one-second trigger of each processor."""
+    return metrics.processor_capacity(metrics.all_batches(tables.batch_metrics(spark, root), tables.progress_log(spark, root)))
+
+
 def _progress(spark: SparkSession, root: str) -> DataFrame:
     return progress.progress_table(tables.progress_log(spark, root))
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.functions.money import with_quotes
-from tickwright.operators import lateness, market, prices, sequences, trades, windows
+from tickwright.operators import detectors, lateness, market, prices, sequences, trades, windows
 from tickwright.operators.strategies import apply_strategy, run_strategies, strategy_counts, write_strategies
 from tickwright.operators.topk import first_per_group
 from tickwright.plans.feed import PRICE_COLUMNS, ticks
@@ -186,6 +186,14 @@ def momentum_trades(spark: SparkSession, root: str) -> DataFrame:
     return trades.momentum_trades(windows.detect_momentum(stored, "30 seconds", 0.02), stored)
 
 
+def detector_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """How many momentum events and moving-average signals confirm each other, per symbol."""
+    path = fresh_path(spark, "prices")
+    write_table(ticks(spark, root, columns=PRICE_COLUMNS), path)
+    stored = spark.read.parquet(path)
+    return detectors.compare_detectors(windows.detect_momentum(stored, "30 seconds", 0.02), detectors.average_signals(stored))
+
+
 def market_index(spark: SparkSession, root: str) -> DataFrame:
     """Index of all symbols of the price book, minute by minute."""
     return market.market_index(_prices(spark, root), tables.price_book(spark, root))
