@@ -12,7 +12,7 @@ from tickwright.operators.decode import valid_ticks
 from tickwright.operators.detectors import average_signals, compare_detectors
 from tickwright.operators.lateness import reconcile_events
 from tickwright.operators.market import market_index
-from tickwright.operators.trades import momentum_trades, next_ticks
+from tickwright.operators.trades import equity_curve, momentum_trades, next_ticks, walk_forward
 from tickwright.operators.windows import detect_momentum
 
 
@@ -53,6 +53,39 @@ def test_momentum_trades(spark):
     assert got[("D", naive(day - 30))] == ("buy", None, None, None, None, None)
 
 
+def test_equity_curve(spark):
+    ticks = [
+        # A is bought at 110, rises to 121, and is sold at 99 after a quiet time.
+        ("A", 100.0, 0), ("A", 110.0, 29), ("A", 110.0, 41), ("A", 121.0, 100), ("A", 99.0, 341),
+        # B is sold short at 80 and never bought back: it keeps its date's last price, whatever comes the next day.
+        ("B", 100.0, 0), ("B", 90.0, 1), ("B", 80.0, 50), ("B", 60.0, 100), ("B", 10.0, 86_400),
+    ]
+    prices = valid_ticks(tick_records(spark, ticks))
+    made = momentum_trades(detect_momentum(prices, "30 seconds", 0.02), prices)
+    got = [tuple(r) for r in equity_curve(made, prices).orderBy("minute").collect()]
+    near = pytest.approx
+    assert got == [
+        (naive(0), near(0.0), 2, near(0.0)),
+        (naive(60), near(0.35), 2, near(0.35)),
+        (naive(300), near(0.15), 1, near(0.35)),
+        (naive(86_400), near(0.15), 1, near(0.35)),
+    ]
+
+
+def test_settings_are_chosen_by_earlier_dates(spark):
+    day = 86_400
+    ticks = [
+        # 30-second windows lose a tenth on the first date, and no other window's trade is closed.
+        ("A", 100.0, 0), ("A", 110.0, 29), ("A", 110.0, 41), ("A", 121.0, 100), ("A", 99.0, 341),
+        # So the next shorter window without a loss trades the second date, and gains a fifth.
+        ("A", 100.0, day), ("A", 110.0, day + 45), ("A", 110.0, day + 70), ("A", 132.0, day + 370),
+        ("A", 100.0, 2 * day),
+    ]
+    first, *rest = sorted(tuple(r) for r in walk_forward(valid_ticks(tick_records(spark, ticks))).collect())
+    assert first == (at(0).date(), None, None, None, None)
+    assert rest == [(at(day).date(), 60, 0.005, 1, pytest.approx(0.2)), (at(2 * day).date(), 60, 0.005, 0, 0.0)]
+
+
 def test_market_index(spark):
     book = spark.createDataFrame([("A", 100.0), ("B", 10.0), ("never", 5.0), ("free", 0.0), ("odd", float("nan"))], "symbol string, start_price double")
     day = 86_400

@@ -97,13 +97,12 @@ def detect_momentum(
     )
 
 
-def momentum_sweep(
-    ticks: DataFrame,
-    windows_seconds: Sequence[int] = (30, 60, 300, 3600),
-    thresholds: Sequence[float] = (0.005, 0.01, 0.02, 0.05),
-    order: Sequence[str] = TICK_ORDER,
-) -> DataFrame:
-    """Event and symbol counts for every window length and threshold.
+SWEEP_SECONDS = (30, 60, 300, 3600)
+SWEEP_THRESHOLDS = (0.005, 0.01, 0.02, 0.05)
+
+
+def nested_windows(ticks: DataFrame, windows_seconds: Sequence[int] = SWEEP_SECONDS, order: Sequence[str] = TICK_ORDER) -> DataFrame:
+    """First and last price per symbol and window, for several window lengths at once; ``start`` is in epoch microseconds.
 
     Only the finest windows (the greatest common divisor of the lengths) are built
     from the ticks. Epoch-aligned windows nest, so every longer window's open is
@@ -118,9 +117,20 @@ def momentum_sweep(
     s = F.col("_s")
     tags = F.array(*[F.struct(F.lit(w).cast("long").alias("w"), (s - F.pmod(s, F.lit(w * 1_000_000))).alias("s")) for w in lengths])
     tagged = fine.select("symbol", "_s", "start_price", "end_price", F.explode(tags).alias("_win"))
-    wins = tagged.groupBy("symbol", F.col("_win.w").alias("window_seconds"), F.col("_win.s").alias("start")).agg(
+    return tagged.groupBy("symbol", F.col("_win.w").alias("window_seconds"), F.col("_win.s").alias("start")).agg(
         F.min_by("start_price", "_s").alias("start_price"), F.max_by("end_price", "_s").alias("end_price")
     )
+
+
+def momentum_sweep(
+    ticks: DataFrame,
+    windows_seconds: Sequence[int] = SWEEP_SECONDS,
+    thresholds: Sequence[float] = SWEEP_THRESHOLDS,
+    order: Sequence[str] = TICK_ORDER,
+) -> DataFrame:
+    """Event and symbol counts for every window length and threshold."""
+    lengths = [int(w) for w in windows_seconds]
+    wins = nested_windows(ticks, lengths, order)
     ch = price_change(F.col("start_price"), F.col("end_price"))
     ok = ch.isNotNull() & ~F.isnan(ch)
     per_symbol = wins.groupBy("window_seconds", "symbol").agg(

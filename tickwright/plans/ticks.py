@@ -177,15 +177,32 @@ def strategy_fanout(spark: SparkSession, root: str) -> DataFrame:
     return strategy_counts(t, {name: spark.read.parquet(f"{folder}/{name}") for name in results})
 
 
-def momentum_trades(spark: SparkSession, root: str) -> DataFrame:
-    """What trades that follow each momentum event would have earned, held for five minutes."""
-    # Events, entries and exits all read the ticks: storing them decodes the topic once.
+def _stored_prices(spark: SparkSession, root: str) -> DataFrame:
+    """The same ticks as a stored table, for jobs that read them several times: the topic is decoded once."""
     path = fresh_path(spark, "prices")
     write_table(_prices(spark, root), path)
-    stored = spark.read.parquet(path)
+    return spark.read.parquet(path)
+
+
+def momentum_trades(spark: SparkSession, root: str) -> DataFrame:
+    """What trades that follow each momentum event would have earned, held for five minutes."""
+    stored = _stored_prices(spark, root)
     return trades.momentum_trades(windows.detect_momentum(stored, "30 seconds", 0.02), stored)
 
 
+def momentum_equity(spark: SparkSession, root: str) -> DataFrame:
+    """Worth of all momentum trades minute by minute, with its best level so far, to see how deep losses run on the way."""
+    stored = _stored_prices(spark, root)
+    made = fresh_path(spark, "trades")
+    write_table(trades.momentum_trades(windows.detect_momentum(stored, "30 seconds", 0.02), stored), made)
+    return trades.equity_curve(spark.read.parquet(made), stored)
+
+
+def momentum_walk_forward(spark: SparkSession, root: str) -> DataFrame:
+    """What momentum trading earns each date with the settings that did best on the dates before."""
+    return trades.walk_forward(_stored_prices(spark, root))
+
+
 def detector_comparison(spark: SparkSession, root: str) -> DataFrame:
     """How many momentum events and moving-average signals confirm each other, per symbol."""
     path = fresh_path(spark, "prices")
