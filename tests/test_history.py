@@ -8,7 +8,7 @@ from conftest import at, records_df, tick_json, tick_records
 
 from tickwright.operators.decode import valid_ticks
 from tickwright.plans import history
-from tickwright.plans.feed import write_tick_history
+from tickwright.plans.feed import open_quarantine, repair_history, write_tick_history
 from tickwright.sources.sinks import read_latest, read_versions
 
 DAY = 86_400
@@ -83,3 +83,47 @@ def test_weekly_profile_from_daily_summaries(spark, tmp_path):
     for r in got.values():
         assert abs(r.approx_unique - r.ticks) <= 0.05 * r.ticks
         assert abs(r.p50_delay - 2.5) <= 0.05 and abs(r.p95_delay - 4.75) <= 0.05 and abs(r.p99_delay - 4.95) <= 0.05
+
+
+def test_repaired_ticks_replace_faulty_ones(spark, tmp_path):
+    ticks, bad, repairs = (str(tmp_path / n) for n in ("ticks", "quarantine", "repairs"))
+    book = spark.createDataFrame([("ABC",), ("ABC",), ("Two",), ("TWO",), (None,)], "symbol string")
+    # Deliberately faulty messages, made up for this test.
+    payloads = [
+        tick_json("ABC", 1.0, 0),
+        tick_json(" abc ", " 2.50 ", 1, volume="7"),
+        tick_json("two", 3.0, 2),  # either of two symbols
+        tick_json("ABC", "1e3", 3),
+        tick_json("ABC", 4.0, 4, volume="99999999999"),
+        tick_json("ABC", 5.0, DAY, volume="5"),
+        tick_json("ABC", 6.0, 2 * DAY),
+        tick_json("aBC", 7.0, 5),
+        tick_json("aBC", 7.0, 5),  # sent twice
+        b"junk",
+        None,
+    ]
+    recs = records_df(spark, [(0, k, k, p) for k, p in enumerate(payloads)])
+    write_tick_history(recs, ticks, bad)
+    before = files_of(ticks)
+
+    def stored():
+        return sorted((r.offset, r.symbol, r.price, r.volume) for r in spark.read.parquet(ticks).collect())
+
+    expected = [
+        (0, "ABC", 1.0, 100), (1, "ABC", 2.5, 7), (2, "two", 3.0, 100), (4, "ABC", 4.0, None),
+        (5, "ABC", 5.0, 5), (6, "ABC", 6.0, 100), (7, "ABC", 7.0, 100),
+    ]
+    repair_history(recs, book, ticks, repairs)
+    assert stored() == expected
+    untouched = {f for f in before if f"day={at(2 * DAY).date()}" in f}
+    after = files_of(ticks)
+    assert untouched and all(after.get(f) == before[f] for f in untouched)
+    log = spark.read.parquet(repairs)
+    assert {r.offset: r.repaired for r in log.collect()} == {1: ["symbol", "price", "volume"], 5: ["volume"], 7: ["symbol"], 8: ["symbol"]}
+    assert {r.offset: r.reason for r in open_quarantine(spark.read.parquet(bad), log).collect()} == {3: "bad_price", 9: "not_object", 10: "null_value"}
+
+    # Neither another repair nor another load changes anything.
+    write_tick_history(recs, ticks, bad)
+    repair_history(recs, book, ticks, repairs)
+    assert stored() == expected and spark.read.parquet(repairs).count() == 4
+    assert all(files_of(ticks).get(f) == after[f] for f in after)

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from tickwright.functions.timeutil import utc_day
 from tickwright.operators import audit, decode
 from tickwright.operators.encode import encode_all, encode_messages
+from tickwright.operators.repair import repair_records
 from tickwright.operators.topk import take_first_unique
 from tickwright.operators.windows import detect_momentum
 from tickwright.schemas import ARRIVAL_ORDER, RECORD_KEY
 from tickwright.session import fresh_path
 from tickwright.sources import tables
-from tickwright.sources.sinks import append_new, write_messages
+from tickwright.sources.sinks import append_new, write_messages, write_partitions, write_table
 
 
 def records(spark: SparkSession, root: str) -> DataFrame:
@@ -88,6 +89,50 @@ def write_tick_history(recs: DataFrame, tick_path: str, quarantine_path: str) ->
     write_quarantine(decode.quarantine(recs), quarantine_path)
 
 
+_TICK_TABLE = f"{HISTORY_SCHEMA}, payload_digest binary, day date"
+_REPAIRS = f"{HISTORY_SCHEMA}, payload_digest binary, repaired array<string>"
+
+
+def repair_history(recs: DataFrame, book: DataFrame, tick_path: str, repairs_path: str) -> None:
+    """Put the repaired ticks of ``recs`` into the tick table in place of their faulty versions, and log them at ``repairs_path``.
+
+    Only dates that lack a repaired tick as it is in the log are written again, so a rerun changes nothing. The quarantine
+    stays as it was loaded; :func:`open_quarantine` leaves out what the log holds.
+    """
+    spark = recs.sparkSession
+    found = decode.with_quote_fields(repair_records(recs, book)).withColumn("payload_digest", audit.payload_digest())
+    columns = [c.split()[0] for c in _REPAIRS.split(", ")]
+    append_new(decode.unique_records(found.select(*columns)), repairs_path, RECORD_KEY)
+
+    # As in the first load, a message sent more than once is kept at its first arrival.
+    ticks = [c.split()[0] for c in _TICK_TABLE.split(", ")]
+    row = F.struct(*[c for c in ticks if c not in ("payload_digest", "day")])
+    fixed = spark.read.schema(_REPAIRS).parquet(repairs_path).groupBy("payload_digest").agg(F.min_by(row, F.struct(*ARRIVAL_ORDER)).alias("_r"))
+    fixed = fixed.select("payload_digest", "_r.*").withColumn("day", utc_day(F.col("ts")))
+    stored = spark.read.schema(_TICK_TABLE).parquet(tick_path)
+    same = [fixed[c].eqNullSafe(stored[c]) for c in ("symbol", "price", "volume")]
+    days = fixed.join(stored, [fixed["payload_digest"] == stored["payload_digest"], fixed["day"] == stored["day"], *same], "left_anti").select("day").distinct()
+    kept = stored.join(days, "day", "left_semi").join(fixed, "payload_digest", "left_anti")
+    # Spark cannot overwrite files that it is reading, so the new dates are written aside first.
+    aside = fresh_path(spark, "repaired_days")
+    write_table(kept.select(*ticks).unionByName(fixed.join(days, "day", "left_semi").select(*ticks)), aside)
+    write_partitions(spark.read.schema(_TICK_TABLE).parquet(aside), tick_path, "day")
+
+
+def open_quarantine(quarantined: DataFrame, repairs: DataFrame) -> DataFrame:
+    """The quarantined records that no repair has made valid, with their reasons."""
+    return quarantined.join(repairs, list(RECORD_KEY), "left_anti")
+
+
+def quarantine_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Records whose price, volume or symbol could be repaired, as they now stand in the tick history, and what was repaired."""
+    folder = fresh_path(spark, "tick_history")
+    recs = tables.tick_feed(spark, root)
+    write_tick_history(recs, f"{folder}/ticks", f"{folder}/quarantine")
+    repair_history(recs, tables.price_book(spark, root), f"{folder}/ticks", f"{folder}/repairs")
+    return spark.read.schema(_REPAIRS).parquet(f"{folder}/repairs").select(*RECORD_KEY, "symbol", "ts", "price", "volume", "repaired")
+
+
 def encode_tick_messages(spark: SparkSession, root: str) -> DataFrame:
     """Valid ticks published as JSON messages keyed by symbol, nulls kept and times to the microsecond."""
     path = fresh_path(spark, "messages")
