@@ -38,6 +38,12 @@ def test_flags(feed):
     assert flags == {0: False, 1: False, 2: False, 3: True, 4: True}
 
 
+def test_first_sightings_are_never_broadcast(feed):
+    # There is nearly one per record, however small Spark estimates them to be.
+    plan = flag_duplicates(feed)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_span_and_rate(spark, feed):
     s = audit_span(feed).first()
     assert s.first_timestamp == "t1" and s.latest_timestamp is None
