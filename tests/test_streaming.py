@@ -229,6 +229,21 @@ def test_bounded_intake(spark, tmp_path):
         assert offsets == sorted(offsets)
 
 
+def test_intake_replays_every_partition_as_its_own_stream(spark, tmp_path):
+    from tickwright.plans.streams import intake_batches
+    from tickwright.streaming.fanout import InputRows
+
+    write_files(str(tmp_path / "tick_feed.parquet"), [[(p, o, o, b"x") for p in range(3) for o in range(5 + p)] + [(0, 0, 0, b"x")]])
+    read = InputRows()
+    spark.streams.addListener(read)
+    try:
+        got = sorted((r.batch_id, r.records) for r in intake_batches(spark, str(tmp_path), bound=4).collect())
+    finally:
+        spark.streams.removeListener(read)
+    assert [b for b, _ in got] == list(range(6)) and sorted(n for _, n in got) == [1, 2, 3, 4, 4, 4]
+    assert len(read._rows) == 3
+
+
 def test_strategies_run_as_separate_named_queries(spark, tmp_path):
     from tickwright.streaming.fanout import InputRows, start_strategies, wait_all
     from tickwright.streaming.progress import record_progress
