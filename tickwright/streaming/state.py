@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
@@ -40,6 +41,44 @@ def _half_up(s: np.ndarray, n: np.ndarray) -> np.ndarray:
     return np.sign(s) * ((2 * np.abs(s) + n) // (2 * n))
 
 
+#: A tick of one symbol as packed for its state: time in microseconds, place in the topic, and price.
+_TICK = np.dtype([("at", "<i8"), ("partition", "<i4"), ("offset", "<i8"), ("price", "<f8")])
+
+
+def pack_ticks(ticks: DataFrame, rows_at_once: int = 1_000_000) -> DataFrame:
+    """``symbol`` and its ``ticks`` as bytes, one row per symbol and up to ``rows_at_once`` ticks of a task.
+
+    Spark hands rows to a Python state processor one at a time, so packing makes its cost that of the symbols, not of the ticks.
+    """
+
+    def packed(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(held)
+        symbols = table["symbol"].combine_chunks().dictionary_encode()
+        code = symbols.indices.to_numpy()
+        order = np.argsort(code, kind="stable")
+        rows = np.empty(len(table), _TICK)
+        for name in _TICK.names:
+            rows[name] = table[name].to_numpy()[order]
+        ends = np.cumsum(np.bincount(code))
+        bodies = [part.tobytes() for part in np.split(rows, ends[:-1])]
+        for at in range(0, len(bodies), 1000):
+            yield pa.RecordBatch.from_arrays([symbols.dictionary[at : at + 1000], pa.array(bodies[at : at + 1000], pa.binary())], names=["symbol", "ticks"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += batch.num_rows
+            if size >= rows_at_once:
+                yield from packed(held)
+                held, size = [], 0
+        if size:
+            yield from packed(held)
+
+    # Times go through Python as numbers, which no session time zone can shift.
+    return ticks.select("symbol", F.unix_micros("ts").alias("at"), "partition", "offset", "price").mapInArrow(run, "symbol string, ticks binary")
+
+
 class MovingAverage(StatefulProcessor):
     """Averages a symbol's last ``size`` prices and keeps ``size - 1`` of them, in whole cents, in list state."""
 
@@ -58,20 +97,23 @@ class MovingAverage(StatefulProcessor):
         self.counts.update((len(cents), 0))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        ticks = pd.concat(list(rows)).sort_values(["at", "partition", "offset"], ignore_index=True)
+        ticks = np.concatenate([np.frombuffer(body, _TICK) for batch in rows for body in batch["ticks"]])
+        ticks = ticks[np.lexsort([ticks[c] for c in ("offset", "partition", "at")])]
         history, live = self.counts.get() if self.counts.exists() else (0, 0)
         held = np.array([c for (c,) in self.prices.get()] if self.prices.exists() else [], np.int64)
-        prices = np.concatenate([held, np.round(ticks["price"].to_numpy(float) * self.unit).astype(np.int64)])
+        prices = np.concatenate([held, np.round(ticks["price"] * self.unit).astype(np.int64)])
         until = np.concatenate([[0], np.cumsum(prices)])
         here = np.arange(len(held), len(prices)) + 1
         start = np.maximum(here - self.size, 0)
-        ticks["sma"] = _half_up(until[here] - until[start], here - start) / self.unit
-        seen = live + 1 + np.arange(len(ticks))
-        ticks["from_history"] = np.clip(self.size - seen, 0, history)
+        sma = _half_up(until[here] - until[start], here - start) / self.unit
+        from_history = np.clip(self.size - (live + 1 + np.arange(len(ticks))), 0, history)
         if self.size > 1:
             self.prices.put([(c,) for c in prices[1 - self.size :].tolist()])
         self.counts.update((history, live + len(ticks)))
-        yield ticks[["partition", "offset", "symbol", "at", "price", "sma", "from_history"]]
+        for a in range(0, len(ticks), 100_000):
+            some = slice(a, a + 100_000)
+            place = {c: ticks[c][some] for c in ("partition", "offset")}
+            yield pd.DataFrame({**place, "symbol": key[0], "at": ticks["at"][some], "price": ticks["price"][some], "sma": sma[some], "from_history": from_history[some]})
 
     def close(self) -> None:
         pass
@@ -93,9 +135,7 @@ def moving_average_stream(ticks: DataFrame, size: int = 30, history: DataFrame |
     RocksDB state store (:func:`tickwright.streaming.runner.rocksdb_state`). Changing ``size`` needs a new checkpoint.
     """
     before = None if history is None or size == 1 else recent_prices(history, size - 1).groupBy("symbol")
-    # Times go through pandas as numbers, which no session time zone can shift.
-    rows = ticks.select("partition", "offset", "symbol", F.unix_micros("ts").alias("at"), "price")
-    out = rows.groupBy("symbol").transformWithStateInPandas(MovingAverage(size), MovingAverage.schema, "Append", "None", initialState=before)
+    out = pack_ticks(ticks).groupBy("symbol").transformWithStateInPandas(MovingAverage(size), MovingAverage.schema, "Append", "None", initialState=before)
     return out.select("partition", "offset", "symbol", F.timestamp_micros("at").alias("ts"), "price", "sma", "from_history")
 
 
