@@ -6,6 +6,7 @@ import pytest
 from conftest import at, tick_records
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tickwright.operators.decode import valid_ticks
 from tickwright.operators.sequences import (
@@ -13,6 +14,7 @@ from tickwright.operators.sequences import (
     compound_prices_stepwise,
     rolling_average,
     running_count,
+    with_bucket,
 )
 
 # Hand-computed moving average of size 3, ts = seq.
@@ -167,3 +169,14 @@ def test_stepwise_compounding_matches_a_sequential_loop_on_stored_returns(spark)
         price = (price * (1 + Decimal(repr(ret)))).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
         want[seq] = float(price)
     assert got == want
+
+
+def test_rows_are_not_shuffled_to_find_crowded_buckets(spark):
+    rows = spark.range(100).select(F.lit("A").alias("symbol"), F.timestamp_seconds("id").alias("ts"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the rows were too many to estimate the buckets as few
+    try:
+        plan = with_bucket(rows, "ts", "1 hour", bucket_rows=10)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
