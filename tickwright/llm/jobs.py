@@ -123,7 +123,7 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     warc.archive_pages(read_table(spark, root, "pages"), folder)
 
     def page(uri: str) -> Column:
-        return F.regexp_extract(uri, "^urn:page:(-?[0-9]+)$", 1).cast("long")
+        return F.regexp_extract(uri, "^urn:page:(-?[0-9]+)$", 1).try_cast("long")
 
     records = warc.read_warc(spark, folder)
     stored = F.col("record_type") == "response"
