@@ -27,6 +27,8 @@ from tickwright.llm.text import WordHashes, as_bytes, mixed
 _RUN = "doc long, anchor long, digest long, known boolean, lo int, hi int"
 _PIECE = "anchor long, doc long, lo int, windows int, open boolean, piece binary"
 _SPAN = "doc long, lo int, hi int"
+#: Pieces that are searched at once, unless a single anchor has more. A search needs many times the memory of its texts.
+_AT_ONCE = 2_000
 
 
 @dataclass(frozen=True)
@@ -122,8 +124,8 @@ def _gather(unit: Unit, table: pa.Table, hashes: WordHashes) -> Pieces:
     return Pieces(np.concatenate(parts), np.cumsum(lengths) - lengths, table.column("windows").to_numpy().astype(np.int64))
 
 
-def _search_blocks(unit: Unit, search: Search, block: int):
-    """Compares the pieces of whole anchors, ``block`` or somewhat more at a time; they must arrive in order of anchor."""
+def _search_blocks(unit: Unit, search: Search):
+    """Compares the pieces of whole anchors, few anchors at a time; they must arrive in order of anchor."""
 
     def compare(table: pa.Table, hashes: WordHashes) -> pa.RecordBatch:
         pieces = _gather(unit, table, hashes)
@@ -141,10 +143,10 @@ def _search_blocks(unit: Unit, search: Search, block: int):
         hashes = WordHashes()
         held: list[pa.RecordBatch] = []
         rows = 0
-        for batch in batches:
-            held.append(batch)
-            rows += len(batch)
-            if rows >= block:
+        for part in (batch.slice(at, _AT_ONCE) for batch in batches for at in range(0, len(batch), _AT_ONCE)):
+            held.append(part)
+            rows += len(part)
+            if rows >= _AT_ONCE:
                 table = pa.Table.from_batches(held)
                 anchors = table.column("anchor").to_numpy()
                 whole = int(np.searchsorted(anchors, anchors[-1]))  # the last anchor may go on in the next batch
@@ -192,7 +194,7 @@ def repeated_windows(texts: DataFrame, unit: Unit, search: Search, block: int =
     def pieces(chosen: DataFrame) -> DataFrame:
         return texts.join(chosen.groupBy("doc").agg(F.collect_list(place).alias("places")), "doc", "left").select("doc", "text", "places").mapInArrow(_cut_pieces(unit), _PIECE)
 
-    compared = pieces(different.where(F.col("kinds") <= block)).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_search_blocks(unit, search, block), _SPAN)
+    compared = pieces(different.where(F.col("kinds") <= block)).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_search_blocks(unit, search), _SPAN)
     wide = pieces(different.where(F.col("kinds") > block)).mapInArrow(_hash_windows(unit), "doc long, at int, open boolean, hash long")
     again = wide.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1").select("hash")
     spread = wide.where("open").join(again, "hash", "left_semi").select("doc", F.col("at").alias("lo"), (F.col("at") + 1).alias("hi"))
