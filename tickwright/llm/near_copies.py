@@ -62,6 +62,14 @@ def shingle_summary(text: Column) -> Column:
     return summary(text)
 
 
+def _tested_shingles(summaries: DataFrame) -> DataFrame:
+    """``set`` and ``shingle`` for every hash in the tested parts.
+
+    For a plain ``explode``, Spark first filters out rows with empty arrays, and works out all summaries twice for that.
+    """
+    return summaries.select(F.xxhash64("digest").alias("set"), F.explode_outer("tested").alias("shingle")).where("shingle is not null")
+
+
 def shingle_set(text: Column) -> Column:
     @F.arrow_udf("array<long>")
     def whole(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -102,7 +110,7 @@ def near_copy_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     # Members of n that a similar set may lack, and the sets that have no more of them than that.
     may_lack = F.floor(F.col("n") * (100 - percent) / 100)
     # The tested shingles are worked out anew here, which takes less than storing them would.
-    owned = summaries.select(F.xxhash64("digest").alias("set"), F.explode("tested").alias("shingle"))
+    owned = _tested_shingles(summaries)
     alone = owned.groupBy("shingle").agg(F.min("set").alias("set"), F.max("set").alias("last")).where("set = last").groupBy("set").agg(F.count("*").alias("alone"))
     first = rows.where("n > 0").groupBy("digest").agg(F.min("doc").alias("doc"), F.first("n").alias("n")).checkpoint()
     open_sets = first.join(alone, F.xxhash64("digest") == F.col("set"), "left").where(F.coalesce("alone", F.lit(0)) <= may_lack).select("doc").checkpoint()
