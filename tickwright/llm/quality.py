@@ -99,7 +99,8 @@ def judge_documents(
     m = {c: F.col(f"__measures.{c}") for c in _MEASURES}
     n = F.col("n_words")
     judged = (
-        docs.withColumn("__measures", text_measures(F.col(text)))
+        # Filters on the measures cannot be moved below the generator, where Spark would measure every text once more for them.
+        docs.withColumn("__measures", F.explode(F.array(text_measures(F.col(text)))))
         .withColumns(m)
         .drop("__measures")
         .withColumn("base_failed", (n < min_words) | (100 * F.col("n_repeat_words") > repeat_percent * n))
