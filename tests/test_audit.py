@@ -33,6 +33,14 @@ def test_counts(feed):
     assert (r.messages, r.unique_messages, r.duplicates) == (5, 3, 2)
 
 
+@pytest.mark.parametrize("audit", [audit_counts, approx_unique, message_rate])
+def test_copies_are_looked_for_after_records_are_dealt(spark, audit):
+    # Before that, each task would hold nearly every record of its split.
+    recs = keyed_records(records_df(spark, [(0, 0, 0.0, _msg("t1"))]))
+    plan = audit(recs)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan.rsplit("Exchange", 1)[1]
+
+
 def test_flags(feed):
     flags = {r.offset: r.duplicate for r in flag_duplicates(feed).collect()}
     assert flags == {0: False, 1: False, 2: False, 3: True, 4: True}
