@@ -78,6 +78,16 @@ def test_resent_and_approx(spark):
     assert est == {"A": (2, 1), "B": (1, 1), None: (1, 1)}
 
 
+def test_estimates_of_many_small_groups(spark):
+    # Three records of each symbol: an empty timestamp, none, and the empty one again.
+    texts = ['"timestamp": ""', '"price": 1', '"timestamp": ""']
+    rows = [(0, 3 * i + j, 0.0, f'{{"symbol": "S{i}", {t}}}'.encode()) for i in range(300) for j, t in enumerate(texts)]
+    est = approx_unique(keyed_records(records_df(spark, rows)))
+    assert {(r.messages, r.approx_unique) for r in est.collect()} == {(3, 2)} and est.count() == 300
+    # Sketches of the other kind take 13 kB for every group, however few keys it has.
+    assert "hll_sketch_agg" in est._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_first_unique_rows_skip_copies(spark):
     from tickwright.operators.topk import take_first_unique
 
